@@ -14,8 +14,10 @@ from tracelake.operators import cases as C
 from tracelake.operators import explore as E
 from tracelake.operators import features as FT
 from tracelake.operators import log as L
+from tracelake.operators import markov as MK
 from tracelake.operators import sampling as S
 from tracelake.operators import variants as V
+from tracelake.session import output_dir
 from tracelake.sources.tables import read_fine_log, read_named, validate_fine_events
 
 
@@ -207,3 +209,22 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.sample_cases(fine_log(spark, data_dir), n=2000, seed=42).select("case_id", "activity", "ts", "seq")
+
+
+def markov_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = fine_log(spark, data_dir)
+    return MK.markov_transitions(log, C.label_cases(log))
+
+
+def generate_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = fine_log(spark, data_dir)
+    chain = MK.markov_transitions(log, C.label_cases(log))
+    return MK.generate_traces(spark, chain, n=1000, start="Create Fine", max_length=20, seed=42)
+
+
+def synthetic_event_log(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Generated traces as an event log, also stored as CSV with the XES column names."""
+    traces = generate_traces(spark, data_dir)
+    out = MK.synthetic_log(traces)
+    MK.write_log_csv(out, out_path or output_dir(spark, "synthetic_event_log"))
+    return out

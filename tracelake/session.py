@@ -55,3 +55,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+OUTPUT_DIR_KEY = "tracelake.output.dir"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where a job stores its tables: ``tracelake.output.dir`` if set, else under the checkpoint folder.
+
+    Only for single-machine runs with neither setting does it fall back to a fresh local
+    scratch folder.
+    """
+    base = spark.conf.get(OUTPUT_DIR_KEY, None)
+    if not base:
+        ck = checkpoint_dir(spark)
+        base = f"{ck.rstrip('/')}/tracelake-output" if ck else tempfile.mkdtemp(prefix="tracelake-output-")
+    return f"{base.rstrip('/')}/{name}"
