@@ -167,3 +167,21 @@ def sequence_events(
         F.coalesce(F.col("_next"), F.col("_next_first")),
     )
     return cold_out.unionByName(hot_out)
+
+
+def with_segments(
+    log: DataFrame, order: str = TIME_ORDER, hot_case_rows: int = DEFAULT_HOT_CASE_ROWS
+) -> tuple[DataFrame, bool]:
+    """Tags every event with ``_seg``, an ordered segment of its case, and co-locates each segment.
+
+    Cold cases are one segment (0); hot cases are split into contiguous ranges. The result
+    is hash-partitioned on ``case_id`` (or ``(case_id, _seg)`` when hot cases exist), so
+    windows and aggregates keyed by a superset of those columns need no further shuffle.
+    Returns the tagged rows and whether any case was split.
+    """
+    cold, hot_rows, _n_hot, n_hot_rows = split_hot(log, hot_case_rows)
+    if hot_rows is None:
+        return log.withColumn("_seg", F.lit(0)).repartition("case_id"), False
+    segged = segment_hot_rows(hot_rows, n_hot_rows, hot_case_rows, order)
+    both = cold.withColumn("_seg", F.lit(0)).unionByName(segged)
+    return both.repartition("case_id", "_seg"), True
