@@ -74,11 +74,11 @@ def generate_traces(
     walks = spark.range(n).withColumnRenamed("id", "i")
 
     def step(acc, k):
-        cur = F.element_at(acc.getField("acts"), -1)
-        succ = F.element_at(chain_map, cur)
-        total = F.element_at(succ, -1).getField("cum")
+        cur = F.try_element_at(acc.getField("acts"), F.lit(-1))
+        succ = F.try_element_at(chain_map, cur)
+        total = F.try_element_at(succ, F.lit(-1)).getField("cum")
         draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("walk"), F.col("i"), k), total)
-        pick = F.element_at(F.filter(succ, lambda s: s.getField("cum") > draw), 1)
+        pick = F.try_element_at(F.filter(succ, lambda s: s.getField("cum") > draw), F.lit(1))
         stop = acc.getField("done") | succ.isNull() | (F.size(succ) == 0) | pick.getField("next").isNull()
         return F.when(
             stop,
