@@ -30,10 +30,15 @@ class Forest:
     features: list[str]
 
 
-def feature_vector(features: list[str], amount: Column, count_of) -> Column:
-    """Assembles the model vector in stored order; ``count_of(name)`` gives an activity's value."""
+def feature_array(features: list[str], amount: Column, count_of) -> Column:
+    """The model inputs in stored order as ``array<double>``; ``count_of(name)`` gives an activity's value."""
     parts = [amount.cast("double")] + [F.coalesce(count_of(a).cast("double"), F.lit(0.0)) for a in features[1:]]
-    return array_to_vector(F.array(*parts))
+    return F.array(*parts)
+
+
+def feature_vector(features: list[str], amount: Column, count_of) -> Column:
+    """Assembles the model vector in stored order."""
+    return array_to_vector(feature_array(features, amount, count_of))
 
 
 def vectorize(feats: DataFrame, features: list[str]) -> DataFrame:
