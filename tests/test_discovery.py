@@ -1,0 +1,32 @@
+"""Inductive-miner structures of small logs, and acceptance of mined variants by their own net."""
+
+import pytest
+
+from tracelake.operators.discovery import inductive_miner, replay_trace, tree_to_net
+
+
+def mine(*traces):
+    return inductive_miner({tuple(t): 1 for t in traces})
+
+
+@pytest.mark.parametrize(
+    "traces, expected",
+    [
+        (["abc"], "seq(a, b, c)"),
+        (["abd", "acd"], "seq(a, xor(b, c), d)"),
+        (["abcd", "acbd"], "seq(a, and(b, c), d)"),
+        (["a", "aba"], "loop(a, b)"),
+        (["abc", "ac"], "seq(a, xor(tau, b), c)"),
+    ],
+)
+def test_structures(traces, expected):
+    assert repr(mine(*traces)) == expected
+
+
+@pytest.mark.parametrize("traces", [["abc"], ["abd", "acd"], ["abcd", "acbd"], ["a", "aba"], ["abc", "ac"], ["abcd", "ba", "ca"]])
+def test_mined_net_replays_its_own_variants(traces):
+    net = tree_to_net(mine(*traces))
+    for t in traces:
+        produced, consumed, missing, remaining, unknown = replay_trace(tuple(t), net)
+        assert (missing, remaining, unknown) == (0, 0, 0), t
+        assert produced == consumed

@@ -1,0 +1,397 @@
+"""Process discovery with the inductive miner, and replay on nets with silent steps.
+
+Discovery reads the k commonest variants, so its input is k activity lists whatever the
+size of the log: Spark finds and counts the variants, and the recursive cut search
+(Leemans, Fahland and van der Aalst, 2013: exclusive choice, sequence, parallel and loop
+cuts, with the flower model as fall-through) runs on that bounded list. The process tree
+becomes a Petri net with an initial and a final marking, returned as the same three tables
+the conformance checks read.
+
+Replay on a mined net (which has silent transitions) runs per distinct variant in
+``mapInPandas``: a transition that is not enabled is first enabled by the shortest run of
+silent transitions found by a bounded breadth-first search, and only then by adding the
+missing tokens (Berti and van der Aalst, 2019).
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections import deque
+from dataclasses import dataclass, field
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+Trace = tuple[str, ...]
+
+
+@dataclass
+class Node:
+    op: str  # "act", "tau", "seq", "xor", "and", "loop"
+    label: str | None = None
+    children: list["Node"] = field(default_factory=list)
+
+    def __repr__(self) -> str:
+        if self.op == "act":
+            return self.label or ""
+        if self.op == "tau":
+            return "tau"
+        return f"{self.op}({', '.join(map(repr, self.children))})"
+
+
+def _dfg(log: dict[Trace, int]):
+    edges, starts, ends, acts = set(), set(), set(), set()
+    for t in log:
+        if not t:
+            continue
+        acts.update(t)
+        starts.add(t[0])
+        ends.add(t[-1])
+        edges.update(zip(t, t[1:]))
+    return edges, starts, ends, acts
+
+
+def _components(nodes: set[str], linked) -> list[set[str]]:
+    left, comps = set(nodes), []
+    while left:
+        seed = left.pop()
+        comp, todo = {seed}, [seed]
+        while todo:
+            a = todo.pop()
+            for b in list(left):
+                if linked(a, b):
+                    left.discard(b)
+                    comp.add(b)
+                    todo.append(b)
+        comps.append(comp)
+    return comps
+
+
+def _reach(edges, acts):
+    reach = {a: set() for a in acts}
+    for a in acts:
+        todo = [a]
+        while todo:
+            x = todo.pop()
+            for (u, v) in edges:
+                if u == x and v not in reach[a]:
+                    reach[a].add(v)
+                    todo.append(v)
+    return reach
+
+
+def _xor_cut(edges, acts):
+    comps = _components(acts, lambda a, b: (a, b) in edges or (b, a) in edges)
+    return sorted(comps, key=lambda c: sorted(c)) if len(comps) > 1 else None
+
+
+def _seq_cut(edges, acts):
+    reach = _reach(edges, acts)
+    groups = _components(
+        acts, lambda a, b: (b in reach[a]) == (a in reach[b])
+    )
+    if len(groups) < 2:
+        return None
+    ahead = [sum(1 for other in groups if other is not g and any(y in reach[x] for x in g for y in other)) for g in groups]
+    groups = [g for _k, g in sorted(zip(ahead, groups), key=lambda kg: (-kg[0], sorted(kg[1])))]
+    for i, g in enumerate(groups):
+        for h in groups[i + 1 :]:
+            if not all(y in reach[x] and x not in reach[y] for x in g for y in h):
+                return None
+    return groups
+
+
+def _and_cut(edges, starts, ends, acts):
+    comps = _components(acts, lambda a, b: not ((a, b) in edges and (b, a) in edges))
+    if len(comps) < 2:
+        return None
+    if not all(c & starts and c & ends for c in comps):
+        return None
+    return sorted(comps, key=lambda c: sorted(c))
+
+
+def _loop_cut(edges, starts, ends, acts):
+    do = set(starts) | set(ends)
+    rest = acts - do
+    if not rest:
+        return None
+    comps = _components(rest, lambda a, b: (a, b) in edges or (b, a) in edges)
+    redo = []
+    for c in comps:
+        from_end = any((e, x) in edges for e in ends for x in c)
+        to_start = any((x, s) in edges for s in starts for x in c)
+        leaks = any((x, y) in edges for x in c for y in do - set(starts)) or any(
+            (y, x) in edges for x in c for y in do - set(ends)
+        )
+        if from_end and to_start and not leaks:
+            redo.append(c)
+        else:
+            do |= c
+    if not redo:
+        return None
+    return [do] + sorted(redo, key=lambda c: sorted(c))
+
+
+def _project(log: dict[Trace, int], keep: set[str]) -> dict[Trace, int]:
+    out: dict[Trace, int] = {}
+    for t, n in log.items():
+        p = tuple(a for a in t if a in keep)
+        out[p] = out.get(p, 0) + n
+    return out
+
+
+def _split_loop(log: dict[Trace, int], do: set[str], redos: list[set[str]]):
+    parts: list[dict[Trace, int]] = [{} for _ in range(1 + len(redos))]
+    for t, n in log.items():
+        for in_do, run in itertools.groupby(t, key=lambda a: a in do):
+            run = tuple(run)
+            idx = 0 if in_do else 1 + next(i for i, r in enumerate(redos) if run[0] in r)
+            parts[idx][run] = parts[idx].get(run, 0) + n
+    return parts
+
+
+def inductive_miner(log: dict[Trace, int]) -> Node:
+    """A process tree for a log given as ``{activity tuple: count}``."""
+    traces = {t: n for t, n in log.items() if n > 0}
+    if not traces or all(len(t) == 0 for t in traces):
+        return Node("tau")
+    if any(len(t) == 0 for t in traces):
+        rest = {t: n for t, n in traces.items() if t}
+        return Node("xor", children=[Node("tau"), inductive_miner(rest)])
+    edges, starts, ends, acts = _dfg(traces)
+    if len(acts) == 1:
+        (a,) = acts
+        if all(len(t) == 1 for t in traces):
+            return Node("act", a)
+        return Node("loop", children=[Node("act", a), Node("tau")])
+    cut = _xor_cut(edges, acts)
+    if cut:
+        subs = [{t: n for t, n in traces.items() if t[0] in c} for c in cut]
+        return Node("xor", children=[inductive_miner(s) for s in subs])
+    cut = _seq_cut(edges, acts)
+    if cut:
+        return Node("seq", children=[inductive_miner(_project(traces, g)) for g in cut])
+    cut = _and_cut(edges, starts, ends, acts)
+    if cut:
+        return Node("and", children=[inductive_miner(_project(traces, g)) for g in cut])
+    cut = _loop_cut(edges, starts, ends, acts)
+    if cut:
+        parts = _split_loop(traces, cut[0], cut[1:])
+        do = inductive_miner(parts[0])
+        redos = [inductive_miner(p) for p in parts[1:]]
+        redo = redos[0] if len(redos) == 1 else Node("xor", children=redos)
+        return Node("loop", children=[do, redo])
+    # Fall-through: the flower model accepts any order of the activities.
+    return Node("loop", children=[Node("tau"), Node("xor", children=[Node("act", a) for a in sorted(acts)])])
+
+
+@dataclass
+class Net:
+    places: list[tuple[str, int, int]] = field(default_factory=list)
+    transitions: list[tuple[str, str | None]] = field(default_factory=list)
+    arcs: list[tuple[str, str]] = field(default_factory=list)
+    _n: int = 0
+
+    def place(self) -> str:
+        self._n += 1
+        pid = f"p{self._n}"
+        self.places.append((pid, 0, 0))
+        return pid
+
+    def trans(self, label: str | None) -> str:
+        self._n += 1
+        tid = f"t{self._n}"
+        self.transitions.append((tid, label))
+        return tid
+
+
+def _build(net: Net, node: Node, src: str, dst: str) -> None:
+    if node.op in ("act", "tau"):
+        t = net.trans(node.label if node.op == "act" else None)
+        net.arcs += [(src, t), (t, dst)]
+    elif node.op == "seq":
+        cur = src
+        for i, ch in enumerate(node.children):
+            nxt = dst if i == len(node.children) - 1 else net.place()
+            _build(net, ch, cur, nxt)
+            cur = nxt
+    elif node.op == "xor":
+        for ch in node.children:
+            _build(net, ch, src, dst)
+    elif node.op == "and":
+        split, join = net.trans(None), net.trans(None)
+        net.arcs += [(src, split), (join, dst)]
+        for ch in node.children:
+            a, b = net.place(), net.place()
+            net.arcs += [(split, a), (b, join)]
+            _build(net, ch, a, b)
+    elif node.op == "loop":
+        enter, leave = net.trans(None), net.trans(None)
+        a, b = net.place(), net.place()
+        net.arcs += [(src, enter), (enter, a), (b, leave), (leave, dst)]
+        _build(net, node.children[0], a, b)
+        _build(net, node.children[1], b, a)
+
+
+def tree_to_net(tree: Node) -> Net:
+    """Workflow net of a process tree: one source place (1 initial token) and one sink place (1 final token)."""
+    net = Net()
+    src, dst = net.place(), net.place()
+    _build(net, tree, src, dst)
+    net.places = [(p, 1 if p == src else 0, 1 if p == dst else 0) for p, _i, _f in net.places]
+    return net
+
+
+def net_tables(spark: SparkSession, net: Net, net_id: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The net as ``places``, ``transitions`` and ``arcs`` tables, ids prefixed by the net id."""
+    places = spark.createDataFrame(
+        [(f"{net_id}:{p}", net_id, i, f) for p, i, f in net.places],
+        "place_id string, net_id string, initial_tokens int, final_tokens int",
+    )
+    trans = spark.createDataFrame(
+        [(f"{net_id}:{t}", net_id, a) for t, a in net.transitions], "transition_id string, net_id string, activity string"
+    )
+    arcs = spark.createDataFrame(
+        [(net_id, f"{net_id}:{s}", f"{net_id}:{t}") for s, t in net.arcs], "net_id string, source string, target string"
+    )
+    return places, trans, arcs
+
+
+def top_variant_log(variant_rows) -> dict[Trace, int]:
+    return {tuple(r["activities"]): int(r["n_cases"]) for r in variant_rows}
+
+
+# Largest number of silent firings tried to enable one transition.
+MAX_SILENT_STEPS = 8
+
+
+def replay_trace(trace: Trace, net: Net) -> tuple[int, int, int, int, int]:
+    """Token replay with silent steps: ``(produced, consumed, missing, remaining, n_unknown)``."""
+    pre = {t: [s for s, d in net.arcs if d == t] for t, _a in net.transitions}
+    post = {t: [d for s, d in net.arcs if s == t] for t, _a in net.transitions}
+    by_label: dict[str, list[str]] = {}
+    for t, a in net.transitions:
+        if a is not None:
+            by_label.setdefault(a, []).append(t)
+    silent = [t for t, a in net.transitions if a is None]
+    marking = {p: i for p, i, _f in net.places}
+    produced = sum(marking.values())
+    consumed = missing = unknown = 0
+
+    def enabled(m, t):
+        return all(m.get(p, 0) >= 1 for p in pre[t])
+
+    def fire(m, t):
+        m = dict(m)
+        for p in pre[t]:
+            m[p] -= 1
+        for p in post[t]:
+            m[p] = m.get(p, 0) + 1
+        return m
+
+    def silent_path(m, goal):
+        start = tuple(sorted(m.items()))
+        seen = {start}
+        queue = deque([(m, [])])
+        while queue:
+            cur, path = queue.popleft()
+            if goal(cur):
+                return path
+            if len(path) >= MAX_SILENT_STEPS:
+                continue
+            for t in silent:
+                if enabled(cur, t):
+                    nxt = fire(cur, t)
+                    key = tuple(sorted(nxt.items()))
+                    if key not in seen:
+                        seen.add(key)
+                        queue.append((nxt, path + [t]))
+        return None
+
+    for act in trace:
+        ts = by_label.get(act)
+        if not ts:
+            unknown += 1
+            continue
+        t = ts[0]
+        if not enabled(marking, t):
+            path = silent_path(marking, lambda m: enabled(m, t))
+            if path:
+                for s in path:
+                    consumed += len(pre[s])
+                    produced += len(post[s])
+                    marking = fire(marking, s)
+        for p in pre[t]:
+            if marking.get(p, 0) < 1:
+                marking[p] = marking.get(p, 0) + 1
+                missing += 1
+        consumed += len(pre[t])
+        produced += len(post[t])
+        marking = fire(marking, t)
+    final = {p: f for p, _i, f in net.places}
+    reach_final = silent_path(marking, lambda m: all(m.get(p, 0) >= f for p, f in final.items()))
+    if reach_final:
+        for s in reach_final:
+            consumed += len(pre[s])
+            produced += len(post[s])
+            marking = fire(marking, s)
+    for p, f in final.items():
+        if marking.get(p, 0) < f:
+            missing += f - marking.get(p, 0)
+            marking[p] = f
+        marking[p] -= f
+        consumed += f
+    remaining = sum(marking.values())
+    return produced, consumed, missing, remaining, unknown
+
+
+_REPLAY_OUT = T.StructType(
+    [
+        T.StructField("activities", T.ArrayType(T.StringType())),
+        T.StructField("n_cases", T.LongType()),
+        T.StructField("produced", T.LongType()),
+        T.StructField("consumed", T.LongType()),
+        T.StructField("missing", T.LongType()),
+        T.StructField("remaining", T.LongType()),
+        T.StructField("n_unknown", T.LongType()),
+    ]
+)
+
+
+def replay_variants(variant_counts: DataFrame, net: Net) -> DataFrame:
+    """Replays each distinct variant once (``activities, n_cases``), in parallel over variants."""
+    from tracelake.session import ship_package
+
+    ship_package(variant_counts.sparkSession)
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for acts, n in zip(pdf["activities"], pdf["n_cases"]):
+                rows.append((list(acts), int(n), *replay_trace(tuple(acts), net)))
+            yield pd.DataFrame(rows, columns=[f.name for f in _REPLAY_OUT.fields])
+
+    return variant_counts.select("activities", "n_cases").mapInPandas(run, _REPLAY_OUT)
+
+
+def variant_fitness(replayed: DataFrame) -> DataFrame:
+    """Token-based fitness and the percentage of fitting cases, weighting each variant by its cases."""
+    w = F.col("n_cases")
+    agg = replayed.agg(
+        F.sum(F.col("missing") * w).alias("_m"),
+        F.sum(F.col("consumed") * w).alias("_c"),
+        F.sum(F.col("remaining") * w).alias("_r"),
+        F.sum(F.col("produced") * w).alias("_p"),
+        F.sum(F.when((F.col("missing") == 0) & (F.col("remaining") == 0), w).otherwise(0)).alias("_fit"),
+        F.sum(w).alias("n_cases"),
+    )
+    fitness = F.lit(0.5) * (F.lit(1.0) - F.try_divide(F.col("_m"), F.col("_c"))) + F.lit(0.5) * (
+        F.lit(1.0) - F.try_divide(F.col("_r"), F.col("_p"))
+    )
+    return agg.select(
+        fitness.alias("log_fitness"),
+        (F.try_divide(F.col("_fit") * F.lit(100.0), F.col("n_cases"))).alias("perc_fit_traces"),
+        F.col("n_cases").cast("bigint"),
+    )
