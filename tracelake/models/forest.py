@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators.features import feature_names
+from tracelake.session import materialize
 
 # Forest settings: 100 trees, Gini impurity, bootstrap samples, sqrt(features) per split,
 # the deepest trees MLlib allows.
@@ -22,6 +23,8 @@ NUM_TREES = 100
 MAX_DEPTH = 30
 MAX_BINS = 128
 SEED = 42
+# Memory for node statistics per pass: more nodes are split per pass over the data.
+MAX_MEMORY_MB = 1024
 
 
 @dataclass
@@ -56,7 +59,7 @@ def train_forest(
 ) -> Forest:
     """Fits the forest on ``case_id, amount, counts, label`` rows."""
     names = features or feature_names(feats)
-    data = vectorize(feats, names).select("features", F.col("label").cast("double").alias("label"))
+    data = materialize(vectorize(feats, names).select("features", F.col("label").cast("double").alias("label")))
     rf = RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,
@@ -65,6 +68,8 @@ def train_forest(
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         seed=seed,
+        maxMemoryInMB=MAX_MEMORY_MB,
+        cacheNodeIds=True,
         labelCol="label",
         featuresCol="features",
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions import seeded_hash
+from tracelake.session import materialize
 
 HASH_BITS = 32
 # Leading hash bits used for buckets: 65,536 buckets per stratum.
@@ -47,7 +48,7 @@ def choose_smallest(
         )
         return out.drop("_s")
     strat = [stratum]
-    hashed = _with_hash(df, key, seed, purpose)
+    hashed = materialize(_with_hash(df, key, seed, purpose))
     counts = hashed.groupBy(*strat, "_b").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*strat).orderBy("_b")
     counts = counts.withColumn(

@@ -16,7 +16,7 @@ from tracelake.operators import cases as C
 from tracelake.operators import features as FT
 from tracelake.operators import metrics as M
 from tracelake.operators import sampling as S
-from tracelake.session import output_dir
+from tracelake.session import materialize, output_dir
 from tracelake.sources.tables import read_fine_log, read_named
 
 _FITTED: dict[tuple[str, str], tuple] = {}
@@ -24,9 +24,9 @@ _FITTED: dict[tuple[str, str], tuple] = {}
 
 def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Forest features with the stratified split: ``(train, test, all)`` rows."""
-    feats = FT.forest_features(read_fine_log(spark, data_dir), k=2)
+    feats = materialize(FT.forest_features(read_fine_log(spark, data_dir), k=2))
     split = S.stratified_split(feats.select("case_id", "label"), test_size=0.2, seed=42)
-    both = feats.join(split.select("case_id", "split"), "case_id", "inner")
+    both = materialize(feats.join(split.select("case_id", "split"), "case_id", "inner"))
     return both.where(F.col("split") == "train"), both.where(F.col("split") == "test"), both
 
 
@@ -35,7 +35,6 @@ def fitted_forest(spark: SparkSession, data_dir: str):
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _FITTED:
         train, test, _both = split_features(spark, data_dir)
-        train = train.cache()
         forest = RF.train_forest(train)
         _FITTED[key] = (forest, train, test)
     return _FITTED[key]
@@ -81,9 +80,9 @@ def _sequence_data(spark: SparkSession, data_dir: str, padded: bool):
         rows, vocab = FT.padded_sequences(log, k=5)
     else:
         rows, vocab = FT.lstm_sequences(log, k=5)
-    rows = rows.cache()
+    rows = materialize(rows)
     split = S.random_split(rows.select("case_id", "label"), train_size=0.8, seed=42)
-    both = rows.join(split.select("case_id", "split"), "case_id", "inner")
+    both = materialize(rows.join(split.select("case_id", "split"), "case_id", "inner"))
     return both, vocab
 
 

@@ -71,3 +71,14 @@ def output_dir(spark: SparkSession, name: str) -> str:
         ck = checkpoint_dir(spark)
         base = f"{ck.rstrip('/')}/tracelake-output" if ck else tempfile.mkdtemp(prefix="tracelake-output-")
     return f"{base.rstrip('/')}/{name}"
+
+
+def materialize(df):
+    """Computes a DataFrame once for several later reads.
+
+    With a shared ``spark.checkpoint.dir`` the rows are checkpointed there (lineage cut,
+    survives executor loss); otherwise they are persisted and recomputed from lineage if lost.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
