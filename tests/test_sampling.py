@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracelake.operators import sampling as S
@@ -51,3 +52,39 @@ def test_sample_cases_keeps_whole_cases(spark):
     assert out.select("case_id").distinct().count() == 10
     assert out.count() == 80
     assert out.groupBy("case_id").count().where(F.col("count") != 8).count() == 0
+
+
+def _md5_rank(seed, purpose, key):
+    import hashlib
+
+    return int(hashlib.md5(f"{seed}:{purpose}:{key}".encode()).hexdigest()[:8], 16), key
+
+
+@pytest.mark.parametrize("bucket_bits", [16, 3])
+def test_choices_equal_brute_force(spark, monkeypatch, bucket_bits):
+    monkeypatch.setattr(S, "BUCKET_BITS", bucket_bits)
+    n, pos = 777, 205
+    df = frame(spark, n, pos)
+    labels = {f"c{i}": 1 if i < pos else 0 for i in range(n)}
+
+    test = {r["case_id"] for r in S.stratified_split(df, seed=9).where("split = 'test'").collect()}
+    quotas = S.stratified_quotas({0: n - pos, 1: pos}, 0.2)
+    want = set()
+    for lab, q in quotas.items():
+        keys = sorted((k for k, v in labels.items() if v == lab), key=lambda k: _md5_rank(9, "split", k))
+        want |= set(keys[:q])
+    assert test == want
+
+    train = {r["case_id"] for r in S.random_split(df, seed=4).where("split = 'train'").collect()}
+    keys = sorted(labels, key=lambda k: _md5_rank(4, "random_split", k))
+    assert train == set(keys[: math.floor(0.8 * n)])
+
+    sample = {r["case_id"] for r in S.sample_rows(df, n=50, seed=2).collect()}
+    assert sample == set(sorted(labels, key=lambda k: _md5_rank(2, "sample", k))[:50])
+
+
+def test_empty_input(spark):
+    df = spark.createDataFrame([], "case_id string, label int")
+    assert S.stratified_split(df).count() == 0
+    assert S.random_split(df).count() == 0
+    assert S.sample_rows(df, n=5).count() == 0

@@ -10,6 +10,7 @@ show which single bucket holds the q-th row, and only that bucket is ranked.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,24 +33,29 @@ def _with_hash(df: DataFrame, key: str, seed: int, purpose: str) -> DataFrame:
 def choose_smallest(
     df: DataFrame,
     key: str,
-    quotas: DataFrame,
+    quota_rule: Callable[[dict[int, int]], dict[int, int]],
     stratum: str | None,
     seed: int = 42,
     purpose: str = "sample",
 ) -> DataFrame:
     """Adds ``_chosen``: true for the ``quota`` rows of each stratum with the smallest (hash, key).
 
-    ``quotas`` has columns ``(stratum, quota)`` (or just ``quota`` without strata) and one
-    row per stratum. Keys must be unique.
+    ``quota_rule`` maps the row count of every stratum to its quota (without strata there
+    is one stratum, 0). The input is read once: the stratum sizes come from the same small
+    bucket-count table that locates each stratum's boundary bucket. Keys must be unique.
     """
     if stratum is None:
-        out = choose_smallest(
-            df.withColumn("_s", F.lit(0)), key, quotas.withColumn("_s", F.lit(0)), "_s", seed, purpose
-        )
+        out = choose_smallest(df.withColumn("_s", F.lit(0)), key, quota_rule, "_s", seed, purpose)
         return out.drop("_s")
     strat = [stratum]
+    spark = df.sparkSession
     hashed = materialize(_with_hash(df, key, seed, purpose))
-    counts = hashed.groupBy(*strat, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    # At most 2^BUCKET_BITS rows per stratum.
+    counts = materialize(hashed.groupBy(*strat, "_b").agg(F.count(F.lit(1)).alias("_n")))
+    totals = {int(r[0]): int(r[1]) for r in counts.groupBy(*strat).agg(F.sum("_n")).collect()}
+    quotas = spark.createDataFrame(
+        sorted((int(s), int(q)) for s, q in quota_rule(totals).items()), f"{stratum} int, quota long"
+    )
     w = Window.partitionBy(*strat).orderBy("_b")
     counts = counts.withColumn(
         "_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -59,8 +65,7 @@ def choose_smallest(
     boundary = counts.where(
         (F.col("_before") < F.col("quota")) & (F.col("_before") + F.col("_n") >= F.col("quota"))
     ).select(*strat, F.col("_b").alias("_b_star"), (F.col("quota") - F.col("_before")).alias("_need"))
-    full = quotas.select(*strat, "quota")
-    bounds = full.join(boundary, strat, "left")
+    bounds = quotas.join(boundary, strat, "left")
     n_buckets = 1 << BUCKET_BITS
     bounds = bounds.select(
         *strat,
@@ -76,10 +81,18 @@ def choose_smallest(
     return decided.unionByName(edge).drop("_h", "_b", "_b_star", "_need")
 
 
-def _quota_frame(spark, rows: list[tuple], stratum: str | None) -> DataFrame:
-    if stratum:
-        return spark.createDataFrame(rows, f"{stratum} int, quota long")
-    return spark.createDataFrame([(r[-1],) for r in rows], "quota long")
+def stratified_quotas(totals: dict[int, int], test_size: float) -> dict[int, int]:
+    """Test rows per class: ``ceil(test_size * n)`` in all, ``floor(T * n_c / n)`` per class, and
+    the rows still missing one each to the largest remainders, ties to the lower label."""
+    class_counts = sorted(totals.items())
+    n = sum(c for _l, c in class_counts)
+    t = math.ceil(round(test_size * n, 9))
+    base = {lab: (t * c) // n for lab, c in class_counts} if n else {}
+    rem = sorted(class_counts, key=lambda lc: (-((t * lc[1]) % n) if n else 0, lc[0]))
+    missing = t - sum(base.values())
+    for lab, _c in rem[:missing]:
+        base[lab] += 1
+    return base
 
 
 def stratified_split(
@@ -87,38 +100,29 @@ def stratified_split(
 ) -> DataFrame:
     """80/20 split that keeps the class ratio: ``(key, label, split)`` with split ``train`` or ``test``.
 
-    The test set has ``ceil(test_size * n)`` rows. Class c gets ``floor(T * n_c / n)`` test
-    rows, and the rows still missing go one each to the largest remainders, ties to the lower
-    label. Quotas are computed in integers from the per-class counts.
+    The test set has ``ceil(test_size * n)`` rows, shared out by :func:`stratified_quotas`
+    in integers from the per-class counts.
     """
-    class_counts = sorted((int(r[0]), int(r[1])) for r in df.groupBy(label).count().collect())
-    n = sum(c for _l, c in class_counts)
-    t = math.ceil(round(test_size * n, 9))
-    base = {lab: (t * c) // n for lab, c in class_counts} if n else {}
-    rem = sorted(class_counts, key=lambda lc: (-((t * lc[1]) % n) if n else 0, lc[0]))
-    missing = t - sum(base.values())
-    for lab, _c in rem[:missing]:
-        base[lab] += 1
-    quotas = _quota_frame(df.sparkSession, [(lab, q) for lab, q in base.items()], label)
-    chosen = choose_smallest(df.select(key, label), key, quotas, label, seed, "split")
-    return chosen.select(key, F.col(label).cast("int"), F.when(F.col("_chosen"), "test").otherwise("train").alias("split"))
+    rows = df.select(key, F.col(label).cast("int").alias(label))
+    chosen = choose_smallest(rows, key, lambda totals: stratified_quotas(totals, test_size), label, seed, "split")
+    return chosen.select(key, label, F.when(F.col("_chosen"), "test").otherwise("train").alias("split"))
 
 
 def random_split(
     df: DataFrame, key: str = "case_id", label: str = "label", train_size: float = 0.8, seed: int = 42
 ) -> DataFrame:
     """Split without strata: exactly ``floor(train_size * n)`` train rows."""
-    n = df.count()
-    q = math.floor(round(train_size * n, 9))
-    quotas = _quota_frame(df.sparkSession, [(q,)], None)
-    chosen = choose_smallest(df.select(key, label), key, quotas, None, seed, "random_split")
+
+    def quota(totals: dict[int, int]) -> dict[int, int]:
+        return {0: math.floor(round(train_size * sum(totals.values()), 9))}
+
+    chosen = choose_smallest(df.select(key, label), key, quota, None, seed, "random_split")
     return chosen.select(key, F.col(label).cast("int"), F.when(F.col("_chosen"), "train").otherwise("test").alias("split"))
 
 
 def sample_rows(df: DataFrame, key: str = "case_id", n: int = 1000, seed: int = 42, purpose: str = "sample") -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, the same for the same seed and input."""
-    quotas = _quota_frame(df.sparkSession, [(n,)], None)
-    return choose_smallest(df, key, quotas, None, seed, purpose).where(F.col("_chosen")).drop("_chosen")
+    return choose_smallest(df, key, lambda _totals: {0: n}, None, seed, purpose).where(F.col("_chosen")).drop("_chosen")
 
 
 def sample_cases(log: DataFrame, n: int = 2000, seed: int = 42) -> DataFrame:
