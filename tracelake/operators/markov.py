@@ -9,7 +9,7 @@ from tracelake.functions import synthetic_case_id
 from tracelake.operators.cases import completed_cases
 from tracelake.operators.ordering import DEFAULT_HOT_CASE_ROWS, SOURCE_ORDER, sequence_events
 
-# Largest chain (activity pairs) embedded into the generating expression.
+# Largest chain (activity pairs) handed to every generating task.
 MAX_CHAIN_PAIRS = 100_000
 
 
@@ -33,25 +33,24 @@ def markov_transitions(log: DataFrame, cases: DataFrame, hot_case_rows: int = DE
     )
 
 
-def _chain_expression(chain: DataFrame):
-    """The chain as a map literal: activity -> successors with cumulative counts (a null successor is the end)."""
-    rows = chain.select("activity", "next_activity", "n").collect()
-    if len(rows) > MAX_CHAIN_PAIRS:
-        raise ValueError(f"chain has {len(rows)} pairs, more than {MAX_CHAIN_PAIRS}")
-    by_act: dict[str, list[tuple[str | None, int]]] = {}
-    for r in rows:
-        by_act.setdefault(r["activity"], []).append((r["next_activity"], int(r["n"])))
-    entries = []
-    for act in sorted(by_act):
-        succ = sorted(by_act[act], key=lambda x: (x[0] is None, x[0] or ""))
-        cum, items = 0, []
-        for nxt, n in succ:
-            cum += n
-            items.append(F.struct(F.lit(nxt).cast("string").alias("next"), F.lit(cum).cast("bigint").alias("cum")))
-        entries += [F.lit(act), F.array(*items)]
-    if not entries:
-        return F.create_map().cast("map<string,array<struct<next:string,cum:bigint>>>")
-    return F.create_map(*entries)
+def chain_map(chain: DataFrame) -> DataFrame:
+    """The chain as one row holding a map: activity -> successors with cumulative counts.
+
+    Successors are ordered by name with the end (a null successor) last. The map is built by
+    Spark and is at most ``MAX_CHAIN_PAIRS`` entries; a larger chain fails the query rather
+    than being shipped to every task.
+    """
+    w = Window.partitionBy("activity").orderBy(F.col("next_activity").asc_nulls_last())
+    cum = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_act = chain.select("activity", "next_activity", cum.cast("bigint").alias("cum")).groupBy("activity").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("cum"), F.col("next_activity").alias("next")))).alias("succ")
+    )
+    too_big = F.sum(F.size("succ")) > F.lit(MAX_CHAIN_PAIRS)
+    return per_act.agg(
+        F.when(too_big, F.raise_error(F.lit(f"successor chain has more than {MAX_CHAIN_PAIRS} pairs")))
+        .otherwise(F.map_from_entries(F.collect_list(F.struct("activity", "succ"))))
+        .alias("chain")
+    )
 
 
 def generate_traces(
@@ -68,14 +67,15 @@ def generate_traces(
     successors, or at ``max_length`` activities. Walks are generated in parallel from
     ``spark.range``; each step draws an integer from a hash of (seed, walk, step) and
     takes the first successor whose cumulative count exceeds it, so every successor is
-    chosen with exactly its share of the counts.
+    chosen with exactly its share of the counts. The chain reaches the walks as a scalar
+    subquery: computed once, then read by every task as one map value.
     """
-    chain_map = _chain_expression(chain)
-    walks = spark.range(n).withColumnRenamed("id", "i")
+    walks = spark.range(n).select(F.col("id").alias("i"), chain_map(chain).scalar().alias("_chain"))
+    chain_col = F.col("_chain")
 
     def step(acc, k):
         cur = F.try_element_at(acc.getField("acts"), F.lit(-1))
-        succ = F.try_element_at(chain_map, cur)
+        succ = F.try_element_at(chain_col, cur)
         total = F.try_element_at(succ, F.lit(-1)).getField("cum")
         draw = F.pmod(F.xxhash64(F.lit(seed), F.lit("walk"), F.col("i"), k), total)
         pick = F.try_element_at(F.filter(succ, lambda s: s.getField("cum") > draw), F.lit(1))
