@@ -17,10 +17,6 @@ from tracelake.operators.cases import DEFAULT_RULES, case_table, completed_cases
 from tracelake.operators.log import prefix_events
 from tracelake.operators.ordering import TIME_ORDER, order_key
 
-# Largest vocabulary shipped to every task; a larger one is joined without broadcast.
-MAX_BROADCAST_VOCABULARY = 1_000_000
-
-
 def _counts_map(acts: Column) -> Column:
     """Activity -> count over a short array (at most k items), as a map."""
     return F.map_from_entries(
@@ -106,9 +102,14 @@ def activity_vocabulary(log: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _vocab_join(df: DataFrame, vocab: DataFrame, on: str = "activity") -> DataFrame:
-    """Left join with the vocabulary, broadcast once its row count is checked to be small."""
-    small = vocab.count() <= MAX_BROADCAST_VOCABULARY
-    return df.join(F.broadcast(vocab) if small else vocab, on, "left")
+    """Left join with the vocabulary, computed once.
+
+    The vocabulary's size is only known once it is built, so the choice is left to adaptive
+    execution: after the vocabulary stage runs, a result under
+    ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and a larger one is shuffled and
+    joined (with skewed activities split). Counting it first would build it twice.
+    """
+    return df.join(vocab, on, "left")
 
 
 def encode_activities(log: DataFrame, vocab: DataFrame) -> DataFrame:
