@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tests.oracle import spark_rows
 from tracelake.operators import conformance as CF
 from tracelake.operators import log as L
@@ -48,3 +50,28 @@ def test_token_replay_survives_splitting(spark, sf001):
     plain = spark_rows(CF.token_replay(log, *nets))
     split = spark_rows(CF.token_replay(log, *nets, hot_case_rows=TINY))
     assert plain == split
+
+
+def test_many_hot_cases_take_the_join_path(spark, sf001, monkeypatch):
+    from tracelake.operators import ordering as O
+
+    log = read_fine_log(spark, sf001)
+    monkeypatch.setattr(O, "MAX_LITERAL_HOT_CASES", 2)
+    cold, hot_rows, n_hot, _n_rows = O.split_hot(log, hot_case_rows=5)
+    assert n_hot > 2
+    assert cold.count() + hot_rows.count() == log.count()
+    assert cold.join(hot_rows.select("case_id").distinct(), "case_id", "left_semi").count() == 0
+    assert spark_rows(L.next_events(log)) == spark_rows(L.next_events(log, hot_case_rows=5))
+
+
+def test_sampled_detection_finds_the_catch_all_case(spark, sf001):
+    from tracelake.operators import ordering as O
+
+    log = read_fine_log(spark, sf001)
+    biggest = log.groupBy("case_id").count().orderBy(F.desc("count")).first()
+    threshold = biggest["count"] // 4
+    assert O.HOT_SAMPLE_ROWS / threshold < 1.0
+    hot = {r["case_id"]: r["n"] for r in O.hot_cases(log, threshold).collect()}
+    assert biggest["case_id"] in hot
+    # The scaled-up count is an estimate of the true size.
+    assert abs(hot[biggest["case_id"]] - biggest["count"]) < 0.5 * biggest["count"]

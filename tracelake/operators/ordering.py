@@ -6,9 +6,11 @@ window partitioned by ``case_id``, which sends every event of a case to one task
 often hold a catch-all case (an unknown fine number, a default customer) with a large share
 of all rows, and that one task then holds all of it.
 
-This module splits such hot cases. A cheap partially-aggregated count finds the cases above
-``hot_case_rows`` events; at most ``rows / hot_case_rows`` of them exist, so their ids are a
-bounded broadcast. Ordinary (cold) cases take the plain single-shuffle window. Hot cases are
+This module splits such hot cases. A count per case over a small Bernoulli sample (sized so
+a case at ``hot_case_rows`` events is expected to show about a hundred sampled rows) finds
+the hot ones; at most about ``rows / hot_case_rows`` of them exist, so their ids are a
+bounded list. The sample only decides where work is split, never what is computed: every
+case, hot or not, gets the same result. Ordinary (cold) cases take the plain single-shuffle window. Hot cases are
 range-partitioned on ``(case_id, order...)`` so each partition holds a contiguous run of one
 case's events (a *segment*); windows run per ``(case_id, segment)``, and a small table with
 one row per hot segment (its size, first row and running offsets) stitches the segments
@@ -33,6 +35,13 @@ DEFAULT_HOT_CASE_ROWS = 2_000_000
 # Upper bound on hot case ids shipped to every task; beyond it the id list is joined, not broadcast.
 MAX_BROADCAST_HOT_CASES = 200_000
 
+# Hot case ids up to this many are applied as a literal filter; more are joined.
+MAX_LITERAL_HOT_CASES = 1_000
+
+# Expected sampled rows of a case right at the hot threshold.
+HOT_SAMPLE_ROWS = 100
+HOT_SAMPLE_SEED = 17
+
 
 def order_columns(order: str = TIME_ORDER) -> list[Column]:
     """Sort order of events within a case: time (nulls last) then recorded order, or recorded order."""
@@ -54,22 +63,22 @@ def case_window(order: str = TIME_ORDER, extra_partition: tuple[str, ...] = ()):
     return Window.partitionBy("case_id", *extra_partition).orderBy(*order_columns(order))
 
 
-def hot_cases(log: DataFrame, hot_case_rows: int) -> DataFrame | None:
-    """The cases with more than ``hot_case_rows`` events as ``(case_id, n)``, or None if there are none.
+def hot_cases(log: DataFrame, hot_case_rows: int) -> DataFrame:
+    """Cases estimated to hold more than ``hot_case_rows`` events, as ``(case_id, n)``.
 
-    Runs one partially aggregated count per case; the result has at most
-    ``rows / hot_case_rows`` rows.
+    Counts run over a Bernoulli sample of ``HOT_SAMPLE_ROWS / hot_case_rows`` of the rows
+    (all rows when that is 1 or more), so the shuffle carries a sliver of the log; ``n`` is
+    the sampled count scaled back up. The result has at most about ``rows / hot_case_rows``
+    rows.
     """
-    counts = log.groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
-    hot = counts.where(F.col("n") > F.lit(hot_case_rows))
-    if hot.isEmpty():
-        return None
-    return hot
-
-
-def _hot_stats(hot: DataFrame) -> tuple[int, int]:
-    row = hot.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows")).first()
-    return int(row["k"]), int(row["rows"])
+    fraction = min(1.0, HOT_SAMPLE_ROWS / max(1, hot_case_rows))
+    ids = log.select("case_id")
+    if fraction < 1.0:
+        ids = ids.sample(withReplacement=False, fraction=fraction, seed=HOT_SAMPLE_SEED)
+    counts = ids.groupBy("case_id").agg(F.count(F.lit(1)).alias("_k"))
+    return counts.where(F.col("_k") > F.lit(hot_case_rows * fraction)).select(
+        "case_id", F.ceil(F.col("_k") / F.lit(fraction)).cast("bigint").alias("n")
+    )
 
 
 def _bounded_broadcast(df: DataFrame, n_rows: int, limit: int) -> DataFrame:
@@ -91,12 +100,22 @@ def stable(df: DataFrame) -> DataFrame:
 def split_hot(log: DataFrame, hot_case_rows: int = DEFAULT_HOT_CASE_ROWS):
     """Splits a log into cold rows and hot rows.
 
-    Returns ``(cold, hot_rows, n_hot, n_hot_rows)``; ``hot_rows`` is None when no case is hot.
+    Returns ``(cold, hot_rows, n_hot, n_hot_rows)``; ``hot_rows`` is None when no case is
+    hot, and ``n_hot_rows`` is an estimate. Up to ``MAX_LITERAL_HOT_CASES`` hot ids are
+    fetched once and applied as a literal filter on both sides, so the two sides always
+    agree on which cases are hot; more are pinned with :func:`stable` and joined.
     """
     hot = hot_cases(log, hot_case_rows)
-    if hot is None:
+    few = hot.limit(MAX_LITERAL_HOT_CASES + 1).collect()
+    if not few:
         return log, None, 0, 0
-    n_hot, n_hot_rows = _hot_stats(hot)
+    if len(few) <= MAX_LITERAL_HOT_CASES:
+        ids = [r["case_id"] for r in few]
+        is_hot = F.col("case_id").isin(ids)
+        return log.where(~is_hot), log.where(is_hot), len(ids), sum(int(r["n"]) for r in few)
+    hot = stable(hot)
+    row = hot.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows")).first()
+    n_hot, n_hot_rows = int(row["k"]), int(row["rows"])
     ids = _bounded_broadcast(hot.select("case_id"), n_hot, MAX_BROADCAST_HOT_CASES)
     cold = log.join(ids, "case_id", "left_anti")
     hot_rows = log.join(ids, "case_id", "left_semi")
