@@ -3,7 +3,11 @@
 Every job keeps a stored table current and survives restarts: progress lives in the
 query's checkpoint folder, and each micro-batch writes its output under
 ``.../batch_id=<id>`` with overwrite, so a batch replayed after a failure replaces its own
-earlier attempt instead of adding to it. Readers take the latest row per key.
+earlier attempt instead of adding to it. Readers take the latest row per key (or the sum,
+for transition deltas). Every ``COMPACT_EVERY`` batches the merged table is stored as a
+snapshot and recorded in a small index once written, so readers (and the jobs' own state
+lookups) read the newest snapshot plus at most ``COMPACT_EVERY`` batch outputs, not the
+whole history. Older batch outputs stay where they are and are simply no longer read.
 
 * Case labels and activity counts are stateful streaming aggregations (output mode
   ``update``): each task pre-aggregates its rows before the state store, so a case with
@@ -42,22 +46,98 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str = "append", available
     return writer.start()
 
 
-def _batch_writer(path: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+# Batch outputs merged into a snapshot after every this many batches.
+COMPACT_EVERY = 16
 
-    return sink
 
+def latest_per_key(keys: list[str]):
+    """Merge rule: the row of the highest ``batch_id`` per key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        latest = F.max_by(F.struct(*values), F.col("batch_id"))
+        return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+    return merge
+
+
+def sum_per_key(keys: list[str]):
+    """Merge rule: every other column summed per key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+    return merge
 
-def _latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row per key of a table written batch by batch."""
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        updates = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return updates.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _newest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    index = _read_or_none(spark, f"{path}_snapshots/index")
+    if index is None:
+        return None
+    if before is not None:
+        index = index.where(F.col("upto") < F.lit(before))
+    return index.agg(F.max("upto")).first()[0]
+
+
+def read_merged(spark: SparkSession, path: str, merge, upto: int | None = None, snapshot_before: int | None = None):
+    """The merged table of batch outputs under ``path`` up to batch ``upto`` (all if None).
+
+    Starts from the newest snapshot older than ``snapshot_before`` (and not past ``upto``)
+    and adds the batch outputs after it. Returns None when nothing is stored yet.
+    """
+    limit = snapshot_before if snapshot_before is not None else (upto + 1 if upto is not None else None)
+    snap = _newest_snapshot(spark, path, limit)
+    batches = _read_or_none(spark, path)
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(f"{path}_snapshots/upto={snap}").withColumn("batch_id", F.lit(snap)))
+    if batches is not None:
+        if snap is not None:
+            batches = batches.where(F.col("batch_id") > F.lit(snap))
+        if upto is not None:
+            batches = batches.where(F.col("batch_id") <= F.lit(upto))
+        parts.append(batches)
+    if not parts:
+        return None
+    rows = parts[0]
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra.select(*rows.columns))
+    return merge(rows)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, merge) -> None:
+    """Stores one batch's output; every ``COMPACT_EVERY`` batches also stores a snapshot.
+
+    A snapshot is built from the previous snapshot and the batches after it, written in
+    full, and only then added to the index, so a reader never sees half a snapshot. A
+    replayed batch rewrites both its output and its snapshot.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        spark = df.sparkSession
+        merged = read_merged(spark, path, merge, upto=batch_id, snapshot_before=batch_id)
+        merged.write.mode("overwrite").parquet(f"{path}_snapshots/upto={batch_id}")
+        spark.createDataFrame([(batch_id,)], "upto long").write.mode("append").parquet(f"{path}_snapshots/index")
+
+
+def _batch_writer(path: str, merge):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id, merge)
+
+    return sink
+
+
+def _latest(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The newest row per key of a table written batch by batch (up to batch ``upto``)."""
+    return read_merged(spark, path, latest_per_key(keys), upto=upto)
 
 
 # Case labels -----------------------------------------------------------------------------
@@ -74,7 +154,7 @@ def start_case_labels(events: DataFrame, out_dir: str, checkpoint: str, rules=No
         _label_expr([F.col(f"_r{i}") for i in range(len(rules))], rules).alias("label"),
         F.col("n_events").cast("bigint"),
     )
-    return _start(out, _batch_writer(f"{out_dir}/updates"), checkpoint, mode="update", **kw)
+    return _start(out, _batch_writer(f"{out_dir}/updates", latest_per_key(["case_id"])), checkpoint, mode="update", **kw)
 
 
 def current_case_labels(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -87,7 +167,7 @@ def current_case_labels(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_activity_frequency(events: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keeps ``activity, n_events`` current."""
     counts = fine_event_log(events).groupBy("activity").agg(F.count(F.lit(1)).alias("n_events"))
-    return _start(counts, _batch_writer(f"{out_dir}/updates"), checkpoint, mode="update", **kw)
+    return _start(counts, _batch_writer(f"{out_dir}/updates", latest_per_key(["activity"])), checkpoint, mode="update", **kw)
 
 
 def current_activity_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -97,6 +177,9 @@ def current_activity_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
 # Transition times ------------------------------------------------------------------------
 
 
+PAIR_KEYS = ["activity", "next_activity"]
+
+
 def _raw_pair_sums(log: DataFrame) -> DataFrame:
     pairs = L.directly_follows_pairs(log)
     return pairs.groupBy("activity", "next_activity").agg(
@@ -127,16 +210,13 @@ def start_transition_times(events: DataFrame, out_dir: str, checkpoint: str, **k
             .agg(F.sum("n").alias("n"), F.sum("n_timed").alias("n_timed"), F.sum("micros").alias("micros"))
             .where((F.col("n") != 0) | (F.col("n_timed") != 0) | (F.col("micros") != 0))
         )
-        delta.write.mode("overwrite").parquet(f"{out_dir}/pair_deltas/batch_id={batch_id}")
+        write_batch(delta, f"{out_dir}/pair_deltas", batch_id, sum_per_key(PAIR_KEYS))
 
     return _start(events, sink, checkpoint, **kw)
 
 
 def current_transition_times(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{out_dir}/pair_deltas")
-    sums = deltas.groupBy("activity", "next_activity").agg(
-        F.sum("n").alias("n"), F.sum("n_timed").alias("n_timed"), F.sum("micros").alias("micros")
-    )
+    sums = read_merged(spark, f"{out_dir}/pair_deltas", sum_per_key(PAIR_KEYS))
     return sums.where(F.col("n") > 0).select(
         "activity",
         "next_activity",
@@ -171,7 +251,8 @@ def start_risk_scores(events: DataFrame, forest, out_dir: str, checkpoint: str,
             *[F.bool_or(F.col("activity") == F.lit(a)).alias(f"_n{i}") for i, (a, _l) in enumerate(rules)]
         )
         touched = new_prefix.join(flags, "case_id")
-        state = _latest(spark, f"{out_dir}/state", ["case_id"])
+        # State as of the previous batch: a replayed batch must not see its own first attempt.
+        state = _latest(spark, f"{out_dir}/state", ["case_id"], upto=batch_id - 1) if batch_id > 0 else None
         if state is not None:
             touched = touched.join(state, "case_id", "left")
         else:
@@ -185,7 +266,7 @@ def start_risk_scores(events: DataFrame, forest, out_dir: str, checkpoint: str,
             F.col("prefix").alias("_old"),
             *[(F.coalesce(F.col(f"r{i}"), F.lit(False)) | F.col(f"_n{i}")).alias(f"r{i}") for i in range(len(rules))],
         )
-        upd.drop("_old").write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
+        write_batch(upd.drop("_old"), f"{out_dir}/state", batch_id, latest_per_key(["case_id"]))
         stored = spark.read.parquet(f"{out_dir}/state/batch_id={batch_id}")
         is_open = ~F.greatest(*[F.col(f"r{i}") for i in range(len(rules))]) if len(rules) > 1 else ~F.col("r0")
         changed = upd.where(
@@ -200,7 +281,7 @@ def start_risk_scores(events: DataFrame, forest, out_dir: str, checkpoint: str,
         scored = RF.score_forest(forest, feats).select(
             "case_id", "probability", "prediction", F.lit(batch_id).cast("long").alias("scored_in_batch")
         )
-        scored.write.mode("overwrite").parquet(f"{out_dir}/scores/batch_id={batch_id}")
+        write_batch(scored, f"{out_dir}/scores", batch_id, latest_per_key(["case_id"]))
 
     return _start(events, sink, checkpoint, **kw)
 
