@@ -189,28 +189,69 @@ def _raw_pair_sums(log: DataFrame) -> DataFrame:
     )
 
 
+def _negated(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        *PAIR_KEYS, (-F.col("n")).alias("n"), (-F.col("n_timed")).alias("n_timed"), (-F.col("micros")).alias("micros")
+    )
+
+
 def start_transition_times(events: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keeps exact per-pair sums current, late and out-of-order events included."""
+    """Keeps exact per-pair sums current, late and out-of-order events included.
+
+    Each case's last stored event is kept as keyed state. A case whose new events all come
+    after it only gains pairs: the last event followed by the new events, so the batch
+    reads nothing of its history. Only cases that receive a row at or before their last
+    stored event are recomputed from their stored events, before and after the batch, and
+    the difference stored.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = fine_event_log(batch).select("case_id", "activity", "ts", "seq")
-        new.write.mode("overwrite").parquet(f"{out_dir}/events/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{out_dir}/events")
-        touched = new.select("case_id").distinct()
-        before = stored.where(F.col("batch_id") < batch_id).join(touched, "case_id", "left_semi").drop("batch_id")
-        after = stored.where(F.col("batch_id") <= batch_id).join(touched, "case_id", "left_semi").drop("batch_id")
-        old = _raw_pair_sums(before).select(
-            "activity", "next_activity", (-F.col("n")).alias("n"), (-F.col("n_timed")).alias("n_timed"), (-F.col("micros")).alias("micros")
+        fine_event_log(batch).select("case_id", "activity", "ts", "seq").write.mode("overwrite").parquet(
+            f"{out_dir}/events/batch_id={batch_id}"
         )
+        new = spark.read.parquet(f"{out_dir}/events/batch_id={batch_id}")
+        row = F.struct(order_key(TIME_ORDER).alias("k"), "activity", "ts", "seq")
+        per_case = new.groupBy("case_id").agg(F.min(order_key(TIME_ORDER)).alias("_first"), F.max(row).alias("_newest"))
+        last = _latest(spark, f"{out_dir}/last_event", ["case_id"], upto=batch_id - 1) if batch_id > 0 else None
+        if last is None:
+            cases = per_case.withColumn("last", F.lit(None).cast(per_case.schema["_newest"].dataType))
+        else:
+            last = last.select("case_id", F.struct("k", "activity", "ts", "seq").alias("last"))
+            cases = per_case.join(last, "case_id", "left")
+        cases = cases.withColumn("_late", F.coalesce(F.col("_first") <= F.col("last.k"), F.lit(False)))
+
+        # In order: the previous last event followed by the new events.
+        in_order = cases.where(~F.col("_late"))
+        prev = in_order.where(F.col("last").isNotNull()).select(
+            "case_id", F.col("last.activity").alias("activity"), F.col("last.ts").alias("ts"), F.col("last.seq").alias("seq")
+        )
+        appended = new.join(in_order.select("case_id"), "case_id", "left_semi").unionByName(prev)
+        gained = _raw_pair_sums(appended)
+
+        # Late rows: recompute those cases from their stored events.
+        late = cases.where(F.col("_late")).select("case_id")
+        stored = spark.read.parquet(f"{out_dir}/events").join(late, "case_id", "left_semi")
+        before = _raw_pair_sums(stored.where(F.col("batch_id") < batch_id).drop("batch_id"))
+        after = _raw_pair_sums(stored.where(F.col("batch_id") <= batch_id).drop("batch_id"))
+
         delta = (
-            _raw_pair_sums(after)
-            .unionByName(old)
-            .groupBy("activity", "next_activity")
+            gained.unionByName(after)
+            .unionByName(_negated(before))
+            .groupBy(*PAIR_KEYS)
             .agg(F.sum("n").alias("n"), F.sum("n_timed").alias("n_timed"), F.sum("micros").alias("micros"))
             .where((F.col("n") != 0) | (F.col("n_timed") != 0) | (F.col("micros") != 0))
         )
         write_batch(delta, f"{out_dir}/pair_deltas", batch_id, sum_per_key(PAIR_KEYS))
+        newest = F.when(F.col("last").isNull() | (F.col("_newest.k") > F.col("last.k")), F.col("_newest")).otherwise(
+            F.col("last")
+        )
+        write_batch(
+            cases.select("case_id", newest.alias("last")).select("case_id", "last.*"),
+            f"{out_dir}/last_event",
+            batch_id,
+            latest_per_key(["case_id"]),
+        )
 
     return _start(events, sink, checkpoint, **kw)
 
