@@ -12,9 +12,10 @@ whole history. Older batch outputs stay where they are and are simply no longer
 * Case labels and activity counts are stateful streaming aggregations (output mode
   ``update``): each task pre-aggregates its rows before the state store, so a case with
   millions of events sends one row per task.
-* Transition times are kept as exact per-pair sums. A late event may land between two
-  stored events of its case and replace their pair, so each batch recomputes the pairs of
-  the cases it touches, before and after the batch, and stores the difference.
+* Transition times are kept as exact per-pair sums. Each case's last event is keyed
+  state: rows after it only add pairs. A late event may land between two stored events of
+  its case and replace their pair, so a case that receives one is recomputed from its
+  stored events, before and after the batch, and the difference stored.
 * Risk scores keep each case's first k events (a bounded prefix) and re-score a case only
   when its prefix changes while it is still open.
 """
