@@ -75,3 +75,22 @@ def test_sampled_detection_finds_the_catch_all_case(spark, sf001):
     assert biggest["case_id"] in hot
     # The scaled-up count is an estimate of the true size.
     assert abs(hot[biggest["case_id"]] - biggest["count"]) < 0.5 * biggest["count"]
+
+
+def test_variant_fingerprints_survive_splitting(spark, sf001):
+    from tracelake.operators import variants as V
+
+    log = read_fine_log(spark, sf001)
+    assert spark_rows(V.variant_fingerprints(log)) == spark_rows(V.variant_fingerprints(log, hot_case_rows=TINY))
+
+
+def test_equal_sequences_share_a_fingerprint(spark, sf001):
+    from tracelake.operators import variants as V
+
+    log = read_fine_log(spark, sf001)
+    fps = V.variant_fingerprints(log)
+    lists = V.case_variants(log).select("case_id", "activities")
+    per_list = fps.join(lists, "case_id").groupBy("activities").agg(F.count_distinct("_fp").alias("k"))
+    per_fp = fps.join(lists, "case_id").groupBy("_fp").agg(F.count_distinct("activities").alias("k"))
+    assert per_list.where("k != 1").count() == 0
+    assert per_fp.where("k != 1").count() == 0
