@@ -110,3 +110,29 @@ def test_zip_members(landing):
 def test_fails_without_logs(spark):
     with pytest.raises(FileNotFoundError):
         X.read_xes(files(spark, [("a/notes.txt", b"x")]))
+
+
+def test_large_plain_log_read_in_splits(spark, scratch):
+    # Made-up traces, repeated so the file spans many small splits.
+    body = "".join(
+        f'<trace><string key="concept:name" value="C{i}"/>'
+        f'<event><string key="concept:name" value="Create Fine"/><date key="time:timestamp" value="2020-01-0{1 + i % 9}T00:00:00.000+00:00"/></event>'
+        f'<event><string key="concept:name" value="Pay &amp; close"/><float key="amount" value="{i}.5"/></event>'
+        "</trace>\n"
+        for i in range(400)
+    )
+    text = LOG.replace("</log>", body + "<trace/>\n</log>")
+    path = f"{scratch}/big.xes"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        records = spark.read.option("lineSep", "</trace>").text(path)
+        assert records.rdd.getNumPartitions() > 5
+        got = X.read_large_xes(spark, path).drop("source_path").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = X.read_xes(files(spark, [("big.xes", text.encode("utf-8"))]))[0].drop("source_path").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+    assert len(got) == 3 + 800

@@ -221,6 +221,34 @@ def read_xes_zip(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flatten_traces(parse_traces(pieces), with_member=True), unreadable_files(pieces)
 
 
+# The last ``<trace`` start tag of a text record (a self-closing trace may precede it).
+_LAST_TRACE = r"(?s).*(<trace[\s>].*)$"
+
+
+def read_large_xes(spark, path: str) -> DataFrame:
+    """Events of one or more large, uncompressed XES files, split across many tasks.
+
+    A whole-file read puts each file into one task. Plain text is splittable, so the files
+    are read as records ending at ``</trace>``: each record's last ``<trace`` element is a
+    complete trace, and Spark's XML parser takes it from there. This assumes UTF-8 text and
+    no ``</trace>`` inside comments or character data; well-formedness is not checked for
+    the file as a whole, and a trace that does not parse contributes no events. Traces with
+    no closing tag (``<trace/>``) hold no events and are skipped. Compressed logs are not
+    splittable and go through :func:`read_xes`.
+    """
+    records = spark.read.option("lineSep", "</trace>").text(path)
+    trace = F.regexp_extract(F.col("value"), _LAST_TRACE, 1)
+    pieces = records.select(
+        F.input_file_name().alias("source_path"),
+        F.lit(None).cast("string").alias("member"),
+        F.lit(None).cast("int").alias("trace_index"),
+        F.concat(trace, F.lit("</trace>")).alias("trace_xml"),
+        F.lit(None).cast("string").alias("error"),
+        trace.alias("_t"),
+    ).where(F.col("_t") != "").drop("_t")
+    return flatten_traces(parse_traces(pieces))
+
+
 def read_binary_files(spark, path: str, glob: str | None = None) -> DataFrame:
     """Lists raw files under a folder as ``path, modification_time, length, content``."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
