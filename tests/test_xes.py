@@ -136,3 +136,20 @@ def test_large_plain_log_read_in_splits(spark, scratch):
     want = X.read_xes(files(spark, [("big.xes", text.encode("utf-8"))]))[0].drop("source_path").collect()
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
     assert len(got) == 3 + 800
+
+
+def test_read_folder(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/logs/sub")
+    with open(f"{scratch}/logs/sub/a.xes", "w", encoding="utf-8") as fh:
+        fh.write(LOG)
+    with open(f"{scratch}/logs/notes.txt", "w", encoding="utf-8") as fh:
+        fh.write("not a log")
+    events, bad = X.read_xes_dir(spark, f"{scratch}/logs")
+    assert events.count() == 3 and bad.count() == 0
+    os.makedirs(f"{scratch}/nologs")
+    with open(f"{scratch}/nologs/notes.txt", "w", encoding="utf-8") as fh:
+        fh.write("not a log")
+    with pytest.raises(FileNotFoundError):
+        X.read_xes_dir(spark, f"{scratch}/nologs")

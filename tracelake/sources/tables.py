@@ -24,6 +24,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Stores a table as Parquet (replacing an earlier version) and returns it read back.
+
+    Reading the stored copy back cuts the lineage, so later steps start from stored data.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return read_table(df.sparkSession, path)
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads ``<data_dir>/<name>.parquet``."""
     return read_table(spark, table_path(data_dir, name))

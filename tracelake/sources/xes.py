@@ -255,3 +255,9 @@ def read_binary_files(spark, path: str, glob: str | None = None) -> DataFrame:
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)
+
+
+def read_xes_dir(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Events of every ``.xes`` / ``.xes.gz`` log under a folder (the gzipped one when a stem has
+    both), and the unreadable files; raises ``FileNotFoundError`` when there is none."""
+    return read_xes(read_binary_files(spark, path))
