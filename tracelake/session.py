@@ -63,13 +63,19 @@ OUTPUT_DIR_KEY = "tracelake.output.dir"
 def output_dir(spark: SparkSession, name: str) -> str:
     """Where a job stores its tables: ``tracelake.output.dir`` if set, else under the checkpoint folder.
 
-    Only for single-machine runs with neither setting does it fall back to a fresh local
-    scratch folder.
+    Only a single-machine session (``local`` master) with neither setting falls back to a
+    fresh local scratch folder; on a cluster, where executors could not see such a folder,
+    a missing setting is an error.
     """
     base = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not base:
         ck = checkpoint_dir(spark)
-        base = f"{ck.rstrip('/')}/tracelake-output" if ck else tempfile.mkdtemp(prefix="tracelake-output-")
+        if ck:
+            base = f"{ck.rstrip('/')}/tracelake-output"
+        elif spark.sparkContext.master.startswith("local"):
+            base = tempfile.mkdtemp(prefix="tracelake-output-")
+        else:
+            raise ValueError(f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder every executor can reach")
     return f"{base.rstrip('/')}/{name}"
 
 

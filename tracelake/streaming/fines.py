@@ -15,7 +15,9 @@ whole history. Older batch outputs stay where they are and are simply no longer
 * Transition times are kept as exact per-pair sums. Each case's last event is keyed
   state: rows after it only add pairs. A late event may land between two stored events of
   its case and replace their pair, so a case that receives one is recomputed from its
-  stored events, before and after the batch, and the difference stored.
+  stored events, before and after the batch, and the difference stored. Stored events are
+  spread over ``EVENT_BUCKETS`` case-hash folders, and a batch reads back only the
+  folders of its late cases (none when it has none).
 * Risk scores keep each case's first k events (a bounded prefix) and re-score a case only
   when its prefix changes while it is still open.
 """
@@ -72,9 +74,11 @@ def sum_per_key(keys: list[str]):
     return merge
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(source, path: str) -> DataFrame | None:
+    """Reads Parquet at ``path`` with a session or a configured reader; None if nothing is there."""
+    reader = source.read if isinstance(source, SparkSession) else source
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
@@ -180,6 +184,13 @@ def current_activity_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
 
 PAIR_KEYS = ["activity", "next_activity"]
 
+# Case-hash folders the stored events of the transition job are spread over.
+EVENT_BUCKETS = 64
+
+
+def _case_bucket(case_id):
+    return F.pmod(F.xxhash64(case_id), F.lit(EVENT_BUCKETS)).cast("int")
+
 
 def _raw_pair_sums(log: DataFrame) -> DataFrame:
     pairs = L.directly_follows_pairs(log)
@@ -206,12 +217,17 @@ def start_transition_times(events: DataFrame, out_dir: str, checkpoint: str, **k
     the difference stored.
     """
 
+    events_dir = f"{out_dir}/events"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fine_event_log(batch).select("case_id", "activity", "ts", "seq").write.mode("overwrite").parquet(
-            f"{out_dir}/events/batch_id={batch_id}"
-        )
-        new = spark.read.parquet(f"{out_dir}/events/batch_id={batch_id}")
+        rows = fine_event_log(batch).select("case_id", "activity", "ts", "seq")
+        # Stored as _cb=<bucket>/batch_id=<id>; a replayed batch overwrites only its own folders.
+        rows.withColumn("_cb", _case_bucket(F.col("case_id"))).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("_cb", "batch_id").parquet(events_dir)
+        stored_new = _read_or_none(spark.read.option("basePath", events_dir), f"{events_dir}/_cb=*/batch_id={batch_id}")
+        new = rows.limit(0) if stored_new is None else stored_new.drop("_cb", "batch_id")
         row = F.struct(order_key(TIME_ORDER).alias("k"), "activity", "ts", "seq")
         per_case = new.groupBy("case_id").agg(F.min(order_key(TIME_ORDER)).alias("_first"), F.max(row).alias("_newest"))
         last = _latest(spark, f"{out_dir}/last_event", ["case_id"], upto=batch_id - 1) if batch_id > 0 else None
@@ -230,16 +246,20 @@ def start_transition_times(events: DataFrame, out_dir: str, checkpoint: str, **k
         appended = new.join(in_order.select("case_id"), "case_id", "left_semi").unionByName(prev)
         gained = _raw_pair_sums(appended)
 
-        # Late rows: recompute those cases from their stored events.
+        # Late rows: recompute those cases from their stored events, reading only the
+        # bucket folders that hold them (at most EVENT_BUCKETS values reach the driver).
         late = cases.where(F.col("_late")).select("case_id")
-        stored = spark.read.parquet(f"{out_dir}/events").join(late, "case_id", "left_semi")
-        before = _raw_pair_sums(stored.where(F.col("batch_id") < batch_id).drop("batch_id"))
-        after = _raw_pair_sums(stored.where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        buckets = sorted(r[0] for r in late.select(_case_bucket(F.col("case_id"))).distinct().collect())
+        changes = gained
+        if buckets:
+            paths = [f"{events_dir}/_cb={b}" for b in buckets]
+            stored = spark.read.option("basePath", events_dir).parquet(*paths).join(late, "case_id", "left_semi")
+            before = _raw_pair_sums(stored.where(F.col("batch_id") < batch_id).drop("_cb", "batch_id"))
+            after = _raw_pair_sums(stored.where(F.col("batch_id") <= batch_id).drop("_cb", "batch_id"))
+            changes = gained.unionByName(after).unionByName(_negated(before))
 
         delta = (
-            gained.unionByName(after)
-            .unionByName(_negated(before))
-            .groupBy(*PAIR_KEYS)
+            changes.groupBy(*PAIR_KEYS)
             .agg(F.sum("n").alias("n"), F.sum("n_timed").alias("n_timed"), F.sum("micros").alias("micros"))
             .where((F.col("n") != 0) | (F.col("n_timed") != 0) | (F.col("micros") != 0))
         )
