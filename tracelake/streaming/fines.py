@@ -2,12 +2,13 @@
 
 Every job keeps a stored table current and survives restarts: progress lives in the
 query's checkpoint folder, and each micro-batch writes its output under
-``.../batch_id=<id>`` with overwrite, so a batch replayed after a failure replaces its own
-earlier attempt instead of adding to it. Readers take the latest row per key (or the sum,
-for transition deltas). Every ``COMPACT_EVERY`` batches the merged table is stored as a
-snapshot and recorded in a small index once written, so readers (and the jobs' own state
-lookups) read the newest snapshot plus at most ``COMPACT_EVERY`` batch outputs, not the
-whole history. Older batch outputs stay where they are and are simply no longer read.
+``.../gen=<g>/batch_id=<id>`` (``g`` is ``id // COMPACT_EVERY``) with overwrite, so a batch
+replayed after a failure replaces its own earlier attempt instead of adding to it. Readers
+take the latest row per key (or the sum, for transition deltas). Every ``COMPACT_EVERY``
+batches the merged table is stored as a snapshot and recorded in a small index once
+written, so readers (and the jobs' own state lookups) list and read the newest snapshot
+plus the batch folders of the generations after it, not the whole history. Older batch
+outputs stay where they are and are simply no longer listed or read.
 
 * Case labels and activity counts are stateful streaming aggregations (output mode
   ``update``): each task pre-aggregates its rows before the state store, so a case with
@@ -100,7 +101,15 @@ def read_merged(spark: SparkSession, path: str, merge, upto: int | None = None,
     """
     limit = snapshot_before if snapshot_before is not None else (upto + 1 if upto is not None else None)
     snap = _newest_snapshot(spark, path, limit)
-    batches = _read_or_none(spark, path)
+    first_gen = 0 if snap is None else (snap + 1) // COMPACT_EVERY
+    # A batch runs only after the snapshot of the batch before it is stored (a batch that
+    # stopped before its snapshot is replayed first), so with no upper batch the newest
+    # batches lie in the generation after the newest snapshot; one more is listed as margin.
+    last_gen = upto // COMPACT_EVERY if upto is not None else first_gen + 1
+    gens = ",".join(str(g) for g in range(first_gen, last_gen + 1))
+    batches = _read_or_none(spark.read.option("basePath", path), f"{path}/gen={{{gens}}}") if gens else None
+    if batches is not None:
+        batches = batches.drop("gen")
     parts = []
     if snap is not None:
         parts.append(spark.read.parquet(f"{path}_snapshots/upto={snap}").withColumn("batch_id", F.lit(snap)))
@@ -118,6 +127,11 @@ def read_merged(spark: SparkSession, path: str, merge, upto: int | None = None,
     return merge(rows)
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """Folder of one batch's output."""
+    return f"{path}/gen={batch_id // COMPACT_EVERY}/batch_id={batch_id}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, merge) -> None:
     """Stores one batch's output; every ``COMPACT_EVERY`` batches also stores a snapshot.
 
@@ -125,7 +139,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, merge) -> None:
     full, and only then added to the index, so a reader never sees half a snapshot. A
     replayed batch rewrites both its output and its snapshot.
     """
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
     if (batch_id + 1) % COMPACT_EVERY == 0:
         spark = df.sparkSession
         merged = read_merged(spark, path, merge, upto=batch_id, snapshot_before=batch_id)
@@ -329,7 +343,7 @@ def start_risk_scores(events: DataFrame, forest, out_dir: str, checkpoint: str,
             *[(F.coalesce(F.col(f"r{i}"), F.lit(False)) | F.col(f"_n{i}")).alias(f"r{i}") for i in range(len(rules))],
         )
         write_batch(upd.drop("_old"), f"{out_dir}/state", batch_id, latest_per_key(["case_id"]))
-        stored = spark.read.parquet(f"{out_dir}/state/batch_id={batch_id}")
+        stored = spark.read.parquet(batch_path(f"{out_dir}/state", batch_id))
         is_open = ~F.greatest(*[F.col(f"r{i}") for i in range(len(rules))]) if len(rules) > 1 else ~F.col("r0")
         changed = upd.where(
             (F.size("prefix") == k) & ((F.col("_old").isNull()) | (F.col("prefix") != F.col("_old")))
