@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions import days_between
+
 # Outcome rules in priority order: the first activity that occurs anywhere in the case decides.
 # Payment means the fine was paid (label 0); sending it to credit collection gives label 1.
 DEFAULT_RULES: list[tuple[str, int]] = [("Payment", 0), ("Send for Credit Collection", 1)]
@@ -120,3 +122,52 @@ def class_weight(cases: DataFrame) -> DataFrame:
         F.col("n_pos").cast("bigint"),
         F.try_divide(F.col("n_neg").cast("double"), F.col("n_pos").cast("double")).alias("pos_weight"),
     )
+
+
+def case_durations(log: DataFrame, cases: DataFrame) -> DataFrame:
+    """Throughput time per case: first to last timed event, in days, with the case's outcome label.
+
+    One partially aggregated ``groupBy("case_id")``; rows without a time count as events
+    but not towards the span. A case with no timed event has a null duration.
+    """
+    per_case = log.groupBy("case_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+    )
+    return per_case.join(cases.select("case_id", "label"), "case_id", "inner").select(
+        "case_id",
+        F.col("label").cast("int"),
+        F.col("n_events").cast("bigint"),
+        "start_ts",
+        "end_ts",
+        days_between(F.col("start_ts"), F.col("end_ts")).alias("duration_days"),
+    )
+
+
+def case_duration_summary(durations: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per outcome label (open cases included): cases, exact mean days and approximate percentiles.
+
+    The percentiles come from one mergeable ``percentile_approx`` sketch per label, so a
+    label holding most of the cases costs no more memory than a rare one; with
+    ``accuracy`` a, the rank error is at most n / a.
+    """
+    return (
+        durations.groupBy("label")
+        .agg(
+            F.count(F.lit(1)).alias("n_cases"),
+            F.count("duration_days").alias("n_timed"),
+            F.avg("duration_days").alias("avg_days"),
+            F.percentile_approx("duration_days", [0.5, 0.9], accuracy).alias("_q"),
+            F.max("duration_days").alias("max_days"),
+        )
+        .select(
+            "label",
+            F.col("n_cases").cast("bigint"),
+            F.col("n_timed").cast("bigint"),
+            "avg_days",
+            F.col("_q")[0].alias("p50_days"),
+            F.col("_q")[1].alias("p90_days"),
+            "max_days",
+        )
+    )

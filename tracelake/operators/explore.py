@@ -57,3 +57,48 @@ def amount_histogram(log: DataFrame, upper: float = 300.0, bins: int = 30) -> Da
             "n_events",
         )
     )
+
+
+def activity_rework(log: DataFrame) -> DataFrame:
+    """Per activity: cases containing it, cases in which it repeats, and the share of repeats.
+
+    Events are first counted per (case, activity), so even a case with billions of events
+    leaves one row per activity per task before the second, per-activity aggregation.
+    Exact copies of an event count as repeats, as they do in every other count of the log.
+    """
+    per_case = log.groupBy("case_id", "activity").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_case.groupBy("activity")
+        .agg(
+            F.count(F.lit(1)).alias("n_cases"),
+            F.count_if(F.col("_n") > F.lit(1)).alias("n_rework_cases"),
+            F.sum("_n").alias("n_events"),
+        )
+        .select(
+            "activity",
+            F.col("n_cases").cast("bigint"),
+            F.col("n_rework_cases").cast("bigint"),
+            F.col("n_events").cast("bigint"),
+            (F.col("n_rework_cases").cast("double") / F.col("n_cases").cast("double")).alias("rework_share"),
+        )
+    )
+
+
+def resource_workload(log: DataFrame) -> DataFrame:
+    """Events and distinct cases per resource and calendar month (the organisational view).
+
+    Needs a ``resource`` column; events without a resource are left out, events without a
+    time fall in a null month. The distinct case count is planned by Spark as a
+    (resource, month, case) aggregation first, so a busy resource is collapsed per task
+    before any shuffle.
+    """
+    month = F.date_trunc("month", F.col("ts")).cast("date")
+    return (
+        log.where(F.col("resource").isNotNull())
+        .groupBy(F.col("resource"), month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_events"),
+            F.count_distinct("case_id").alias("n_cases"),
+        )
+        .select("resource", "month", F.col("n_events").cast("bigint"), F.col("n_cases").cast("bigint"))
+    )

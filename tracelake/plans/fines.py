@@ -228,3 +228,21 @@ def synthetic_event_log(spark: SparkSession, data_dir: str, out_path: str | None
     out = MK.synthetic_log(traces)
     MK.write_log_csv(out, out_path or output_dir(spark, "synthetic_event_log"))
     return out
+
+
+def case_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = fine_log(spark, data_dir)
+    return C.case_durations(log, C.label_cases(log))
+
+
+def case_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = fine_log(spark, data_dir)
+    return C.case_duration_summary(C.case_durations(log, C.label_cases(log)))
+
+
+def activity_rework(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.activity_rework(fine_log(spark, data_dir))
+
+
+def resource_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.resource_workload(read_fine_log(spark, data_dir, with_resource=True))
