@@ -28,7 +28,7 @@ def _log(spark):
 
 def test_spans_per_case(spark):
     log = _log(spark)
-    got = {r.case_id: (r.label, r.n_events, r.duration_days) for r in C.case_durations(log, C.label_cases(log)).collect()}
+    got = {r.case_id: (r.label, r.n_events, r.duration_days) for r in C.case_durations(log).collect()}
     assert got == {
         "A": (0, 3, 10.0),
         "B": (1, 2, 365.5),

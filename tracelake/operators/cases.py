@@ -124,20 +124,25 @@ def class_weight(cases: DataFrame) -> DataFrame:
     )
 
 
-def case_durations(log: DataFrame, cases: DataFrame) -> DataFrame:
+def case_durations(log: DataFrame, rules: list[tuple[str, int]] | None = None) -> DataFrame:
     """Throughput time per case: first to last timed event, in days, with the case's outcome label.
 
-    One partially aggregated ``groupBy("case_id")``; rows without a time count as events
-    but not towards the span. A case with no timed event has a null duration.
+    Label, event count and time span come from one partially aggregated
+    ``groupBy("case_id")``, so the log is scanned and shuffled once and no per-case table
+    is joined back. Rows without a time count as events but not towards the span; a case
+    with no timed event has a null duration.
     """
+    rules = rules or DEFAULT_RULES
+    flags = [F.bool_or(F.col("activity") == F.lit(a)).alias(f"_r{i}") for i, (a, _l) in enumerate(rules)]
     per_case = log.groupBy("case_id").agg(
+        *flags,
         F.count(F.lit(1)).alias("n_events"),
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
     )
-    return per_case.join(cases.select("case_id", "label"), "case_id", "inner").select(
+    return per_case.select(
         "case_id",
-        F.col("label").cast("int"),
+        _label_expr([F.col(f"_r{i}") for i in range(len(rules))], rules).alias("label"),
         F.col("n_events").cast("bigint"),
         "start_ts",
         "end_ts",

@@ -232,12 +232,12 @@ def synthetic_event_log(spark: SparkSession, data_dir: str, out_path: str | None
 
 def case_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     log = fine_log(spark, data_dir)
-    return C.case_durations(log, C.label_cases(log))
+    return C.case_durations(log)
 
 
 def case_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     log = fine_log(spark, data_dir)
-    return C.case_duration_summary(C.case_durations(log, C.label_cases(log)))
+    return C.case_duration_summary(C.case_durations(log))
 
 
 def activity_rework(spark: SparkSession, data_dir: str) -> DataFrame:
