@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontamination, pieces, quality
+from tracelake.llm import decontamination, near_duplicates, pieces, quality, substrings
 from tracelake.llm.common import stored, table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -18,6 +18,19 @@ def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return quality.classify(docs, table(spark, data_dir, "labels")).where("keep").select(*docs.columns)
 
 
+def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps one document of each class of near copies, the one with the smallest id."""
+    classes = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
+    extra = stored(classes.where("doc_id != class_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+
+
+def substring_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Removes passages that stand in another document too; a text of which nothing is left goes."""
+    cleaned = substrings.remove_repeated_passages(docs).where("removed_words = 0 OR text != ''")
+    return cleaned.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+
+
 def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that repeat benchmark passages."""
     return decontamination.find_benchmark(docs, table(spark, data_dir, "benchmark")).where(~F.col("contaminated")).select(*docs.columns)
@@ -30,8 +43,10 @@ def encoding_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 STAGES: list[tuple[str, Stage]] = [
     ("quality classifier", quality_stage),
+    ("n-gram Jaccard join", near_duplicate_stage),
+    ("substring dedup", substring_stage),
     ("benchmark decontamination", decontamination_stage),
-    ("piece encoding", encoding_stage),
+    ("SentencePiece encoding", encoding_stage),
 ]
 
 

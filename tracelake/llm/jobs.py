@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontamination, pieces, quality, token_counts
+from tracelake.llm import decontamination, near_duplicates, pieces, quality, substrings, token_counts
 from tracelake.llm.common import table
 
 TOKEN_LIMIT = 2048
@@ -48,3 +48,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities that each document is of low quality or toxic, and whether it is kept."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     return quality.classify(docs, table(spark, data_dir, "labels")).select("doc_id", "p_low_quality", "p_toxic", "keep")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that it shares with others, each of which stays in one document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeated_passages(docs)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to, and the number of its links."""
+    return near_duplicates.near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
