@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontamination, near_duplicates, pieces, quality, substrings, token_counts
+from tracelake.llm import decontamination, near_duplicates, pieces, quality, substrings, token_counts, top_scores
 from tracelake.llm.common import table
 
 TOKEN_LIMIT = 2048
@@ -59,3 +59,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to, and the number of its links."""
     return near_duplicates.near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches, by integer inner product, of every vector whose id is divisible by 100."""
+    vectors = top_scores.integer_vectors(table(spark, data_dir, "embeddings"))
+    return top_scores.top_k(vectors, F.col("vec_id") % 100 == 0)
