@@ -15,13 +15,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for stored tables, which all executors can reach."""
+    return output_dir(spark, f"corpus/{label}-{uuid.uuid4().hex}")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Writes a table to the shared folder and returns it as read back.
 
     This cuts the lineage at a place that outlives any executor, and lets Spark plan what
     follows with the table's real size: it can broadcast it, or split its skewed partitions.
     """
-    path = output_dir(df.sparkSession, f"corpus/{label}-{uuid.uuid4().hex}")
+    path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontamination, near_duplicates, pieces, quality, substrings, token_counts, top_scores
-from tracelake.llm.common import table
+from tracelake.llm import decontamination, near_duplicates, pieces, quality, resharding, substrings, token_counts, top_scores
+from tracelake.llm.common import new_folder, table
 
 TOKEN_LIMIT = 2048
+SHARDS = 16
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches, by integer inner product, of every vector whose id is divisible by 100."""
     vectors = top_scores.integer_vectors(table(spark, data_dir, "embeddings"))
     return top_scores.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals the documents, at first kept together by source, over ``SHARDS`` shards of equal row counts."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    shard = resharding.balanced_shard(docs, F.pmod(F.crc32("source"), F.lit(SHARDS)), SHARDS)
+    written = resharding.write_shards(docs, shard, new_folder(spark, "shards"))
+    return written.select(
+        "doc_id",
+        resharding.text_size(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
