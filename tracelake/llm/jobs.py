@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontamination, near_duplicates, pieces, quality, resharding, substrings, token_counts, top_scores
+from tracelake.llm import decontamination, main_text, near_duplicates, pieces, quality, resharding, substrings, token_counts, top_scores
 from tracelake.llm.common import new_folder, table
 
 TOKEN_LIMIT = 2048
@@ -81,3 +81,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
