@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontamination, main_text, near_duplicates, pieces, quality, resharding, substrings, token_counts, top_scores
+from tracelake.llm import decontamination, language_model, main_text, near_duplicates, pieces, quality, resharding, substrings, token_counts, top_scores
 from tracelake.llm.common import new_folder, table
 
 TOKEN_LIMIT = 2048
@@ -87,3 +87,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model that learns from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return language_model.score_texts(docs, ~F.col("held_out"))
