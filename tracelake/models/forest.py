@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.operators.features import feature_names
+from tracelake.operators.features import feature_labels, feature_names
 from tracelake.session import materialize
 
 # Forest settings: 100 trees, Gini impurity, bootstrap samples, sqrt(features) per split,
@@ -93,7 +93,7 @@ def score_forest(forest: Forest, feats: DataFrame) -> DataFrame:
 def feature_importance(forest: Forest, spark: SparkSession) -> DataFrame:
     """Features by mean impurity decrease (normalised to sum to 1), ranked; ties by name."""
     imp = forest.model.featureImportances.toArray().tolist()
-    rows = [(name, float(imp[i]) if i < len(imp) else 0.0) for i, name in enumerate(forest.features)]
+    rows = [(name, float(imp[i]) if i < len(imp) else 0.0) for i, name in enumerate(feature_labels(forest.features))]
     df = spark.createDataFrame(rows, "feature string, importance double")
     from pyspark.sql import Window
 

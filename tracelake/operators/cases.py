@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions import days_between
+from tracelake.session import pinned
 
 # Outcome rules in priority order: the first activity that occurs anywhere in the case decides.
 # Payment means the fine was paid (label 0); sending it to credit collection gives label 1.
@@ -100,10 +101,10 @@ def distinct_cases(log: DataFrame) -> DataFrame:
 def attach_labels(log: DataFrame, cases: DataFrame) -> DataFrame:
     """Inner join of events with their case's label; events of open cases fall out.
 
-    The label table has one row per case; when a case holds a large share of the events,
-    adaptive execution splits that side of the join (skew join).
+    The labels are pinned first: adaptive execution splits a case that holds a large share of the
+    events only if the other side of the join is no aggregate.
     """
-    return log.join(completed_cases(cases).select("case_id", "label"), "case_id", "inner")
+    return log.join(pinned(completed_cases(cases).select("case_id", "label")), "case_id", "inner")
 
 
 def filter_cases(df: DataFrame, case_ids: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tracelake.functions import fill_missing, pad_sequence
 from tracelake.operators.cases import DEFAULT_RULES, case_table, completed_cases
 from tracelake.operators.log import prefix_events
 from tracelake.operators.ordering import TIME_ORDER, order_key
+from tracelake.session import pinned
 
 def _counts_map(acts: Column) -> Column:
     """Activity -> count over a short array (at most k items), as a map."""
@@ -86,6 +87,11 @@ def feature_names(features: DataFrame) -> list[str]:
     return ["amount"] + [r["activity"] for r in acts]
 
 
+def feature_labels(features: list[str]) -> list[str]:
+    """Unique names for reports: an activity called like the leading feature (``amount``) is marked as one."""
+    return [f"{f} (activity)" if i and f == features[0] else f for i, f in enumerate(features)]
+
+
 def activity_vocabulary(log: DataFrame, cases: DataFrame) -> DataFrame:
     """Numbers activities from 1 by first appearance over the given cases.
 
@@ -164,6 +170,6 @@ def encoded_events(log: DataFrame, k: int = 5, rules=None) -> DataFrame:
     rules = rules or DEFAULT_RULES
     vocab_cases = _eligible(log, rules, k + 1)
     vocab = activity_vocabulary(log, vocab_cases)
-    done = completed_cases(case_table(log, rules)).select("case_id")
+    done = pinned(completed_cases(case_table(log, rules)).select("case_id"))
     events = log.join(done, "case_id", "left_semi").select("case_id", "seq", "activity")
     return encode_activities(events, vocab).select("case_id", "seq", "activity", "act_id")

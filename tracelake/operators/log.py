@@ -12,8 +12,8 @@ from tracelake.operators.ordering import (
     case_window,
     order_columns,
     sequence_events,
-    stable,
 )
+from tracelake.session import pinned
 
 
 def event_positions(log: DataFrame, hot_case_rows: int = DEFAULT_HOT_CASE_ROWS) -> DataFrame:
@@ -171,7 +171,7 @@ def sort_log(log: DataFrame) -> DataFrame:
     partitions, taken from a table with one row per partition.
     """
     ordered = log.select("case_id", "activity", "ts", "seq").orderBy(F.col("case_id").asc(), *order_columns(TIME_ORDER))
-    tagged = stable(
+    tagged = pinned(
         ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     )
     per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))

@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.session import checkpoint_dir
+from tracelake.session import pinned
 
 TIME_ORDER = "time"
 SOURCE_ORDER = "source"
@@ -85,25 +85,13 @@ def _bounded_broadcast(df: DataFrame, n_rows: int, limit: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= limit else df
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """Pins a DataFrame whose rows depend on partition placement.
-
-    On a cluster with a shared ``spark.checkpoint.dir`` the rows are checkpointed, so every
-    later branch (and every retried task) reads the same segment assignment. Without one,
-    both branches read the same exchange through Spark's exchange reuse.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
-
-
 def split_hot(log: DataFrame, hot_case_rows: int = DEFAULT_HOT_CASE_ROWS):
     """Splits a log into cold rows and hot rows.
 
     Returns ``(cold, hot_rows, n_hot, n_hot_rows)``; ``hot_rows`` is None when no case is
     hot, and ``n_hot_rows`` is an estimate. Up to ``MAX_LITERAL_HOT_CASES`` hot ids are
     fetched once and applied as a literal filter on both sides, so the two sides always
-    agree on which cases are hot; more are pinned with :func:`stable` and joined.
+    agree on which cases are hot; more are pinned and joined.
     """
     hot = hot_cases(log, hot_case_rows)
     few = hot.limit(MAX_LITERAL_HOT_CASES + 1).collect()
@@ -113,7 +101,7 @@ def split_hot(log: DataFrame, hot_case_rows: int = DEFAULT_HOT_CASE_ROWS):
         ids = [r["case_id"] for r in few]
         is_hot = F.col("case_id").isin(ids)
         return log.where(~is_hot), log.where(is_hot), len(ids), sum(int(r["n"]) for r in few)
-    hot = stable(hot)
+    hot = pinned(hot)
     row = hot.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("rows")).first()
     n_hot, n_hot_rows = int(row["k"]), int(row["rows"])
     ids = _bounded_broadcast(hot.select("case_id"), n_hot, MAX_BROADCAST_HOT_CASES)
@@ -129,7 +117,7 @@ def segment_hot_rows(hot_rows: DataFrame, n_hot_rows: int, rows_per_segment: int
     """
     n_parts = max(1, math.ceil(n_hot_rows / max(1, rows_per_segment)))
     ranged = hot_rows.repartitionByRange(n_parts, F.col("case_id").asc(), *order_columns(order))
-    return stable(ranged.withColumn("_seg", F.spark_partition_id()))
+    return pinned(ranged.withColumn("_seg", F.spark_partition_id()))
 
 
 def _sequence_local(df: DataFrame, order: str, part: tuple[str, ...]) -> DataFrame:

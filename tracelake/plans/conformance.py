@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracelake.operators import conformance as CF
-from tracelake.operators import discovery as D
-from tracelake.operators import variants as V
-from tracelake.operators.ordering import TIME_ORDER
 from tracelake.operators import sampling as S
 from tracelake.sources.tables import read_fine_log, read_named
 
@@ -35,39 +31,3 @@ def sampled_fitness(spark: SparkSession, data_dir: str, n: int = 2000, seed: int
     sample = S.sample_cases(read_fine_log(spark, data_dir), n=n, seed=seed)
     replayed = CF.token_replay(sample, *_nets(spark, data_dir))
     return CF.log_fitness(replayed).select("net_id", "perc_fit_traces", "n_cases")
-
-
-MINED_NET_ID = "mined_top_variants"
-
-
-def _mined_net(spark: SparkSession, data_dir: str, k: int = 10):
-    log = read_fine_log(spark, data_dir)
-    top = V.top_variants(log, k=k).collect()
-    return D.tree_to_net(D.inductive_miner(D.top_variant_log(top)))
-
-
-def discover_process_model(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """A Petri net mined from the k commonest variants: one row per place, transition and arc.
-
-    ``kind`` is ``place`` (with initial and final tokens), ``transition`` (with its activity,
-    null for a silent step) or ``arc`` (with source and target).
-    """
-    net = _mined_net(spark, data_dir, k)
-    rows = [("place", p, None, i, f, None, None) for p, i, f in net.places]
-    rows += [("transition", t, a, None, None, None, None) for t, a in net.transitions]
-    rows += [("arc", f"{s}->{t}", None, None, None, s, t) for s, t in net.arcs]
-    return spark.createDataFrame(
-        [(MINED_NET_ID, *r) for r in rows],
-        "net_id string, kind string, element_id string, activity string, initial_tokens int, "
-        "final_tokens int, source string, target string",
-    )
-
-
-def conformance_stage(spark: SparkSession, data_dir: str, n: int = 2000, seed: int = 42) -> DataFrame:
-    """Mines a net from the ten commonest variants, replays ``min(n, cases)`` sampled cases on it
-    and reports token fitness and the share of fitting cases."""
-    net = _mined_net(spark, data_dir)
-    sample = S.sample_cases(read_fine_log(spark, data_dir), n=n, seed=seed)
-    per_variant = V.case_variants(sample, order=TIME_ORDER).groupBy("activities").agg(F.count(F.lit(1)).alias("n_cases"))
-    fitness = D.variant_fitness(D.replay_variants(per_variant, net))
-    return fitness.select(F.lit(MINED_NET_ID).alias("net_id"), "log_fitness", "perc_fit_traces", "n_cases")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -79,6 +80,21 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def pinned(df):
+    """Fixes the rows of a DataFrame, so that every later branch and retried task reads the same ones.
+
+    The rows are checkpointed to the shared ``spark.checkpoint.dir``, or else stored as a table
+    in the job output folder. A join with them is planned as with any table, so adaptive execution can
+    split a case that holds a large share of the other side.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = output_dir(spark, f"pinned-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Computes a DataFrame once for several later reads.
 

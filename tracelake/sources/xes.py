@@ -144,7 +144,7 @@ def _value(node: Column, key: str) -> Column:
 def parse_traces(pieces: DataFrame) -> DataFrame:
     """Parses trace XML with Spark's XML reader into ``source_path, member, case_id, case_attrs, event``."""
     ok = pieces.where(F.col("error").isNull() & F.col("trace_xml").isNotNull())
-    parsed = ok.withColumn("t", F.from_xml(F.col("trace_xml"), TRACE_SCHEMA, {"mode": "PERMISSIVE"}))
+    parsed = ok.withColumn("t", F.from_xml(F.col("trace_xml"), TRACE_SCHEMA, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}))
     t = F.col("t")
     return parsed.select(
         "source_path",
