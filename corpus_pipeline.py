@@ -13,16 +13,21 @@ from tracelake.llm.common import stored, table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not listed; rows without one stay."""
+    return docs.join(stored(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the classifier holds to be of low quality or toxic."""
-    return quality.classify(docs, table(spark, data_dir, "labels")).where("keep").select(*docs.columns)
+    judged = quality.classify(docs.select("doc_id", "text", "source", "lang"), table(spark, data_dir, "labels"))
+    return without(docs, judged.where("NOT keep"))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each class of near copies, the one with the smallest id."""
     classes = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    extra = stored(classes.where("doc_id != class_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, classes.where("doc_id != class_id"))
 
 
 def substring_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

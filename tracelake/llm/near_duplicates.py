@@ -27,7 +27,7 @@ BAND_ROWS = 6
 BLOCK_NGRAMS = 1 << 20  # n-grams compared with as many others in one task at a time
 BLOCK_TEXTS = 512
 
-_word_hash = Memo(lambda w: xxhash.xxh3_64_intdigest(w), limit=1_000_000)
+_word_hash = Memo(xxhash.xxh3_64_intdigest, limit=200_000)
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -136,7 +136,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     @F.pandas_udf("array<long>")
     def band_hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([bands(ngrams(t), n_bands) for t in texts])
+        found = pd.Series([bands(ngrams(t), n_bands) for t in texts])
+        _word_hash.clear()  # the worker may go on with other work
+        return found
 
     @F.pandas_udf("array<long>")
     def gram_hashes(texts: pd.Series) -> pd.Series:

@@ -18,7 +18,9 @@ import hashlib
 import re
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +57,10 @@ class PieceCodec:
         apart = "" if any("\n" in p for p in self.ids) else "\n"
         self.words = re.compile(f"{apart}| +[^ {apart}]*|[^ {apart}]+" if apart else " +[^ ]*|[^ ]+")
         self.last_merge = lru_cache(None)(self._last_merge)
-        self.compatible = lru_cache(1 << 19)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
         self.shorter = lru_cache(1 << 16)(self._shorter)
-        self.encoded = Memo(lambda word: " ".join(map(str, self.encode_word(word))), limit=600_000)
-        self.decoded = Memo(self.decode_part, longest=400)
+        self.encoded = Memo(lambda word: " ".join(map(str, self.encode_word(word))), limit=150_000)
+        self.decoded = Memo(self.decode_part, limit=50_000, longest=400)
         self.plain = {str(i): p.replace(SPACE, " ") for p, i in self.ids.items()}
 
     def merge(self, text: str, down_to: int = 1) -> list[str]:
@@ -176,10 +178,12 @@ def encode_ids(spark: SparkSession, text: Column, model: str | None = None) -> C
     ship_package(spark)
     data = spark.sparkContext.broadcast(tokenizer_bytes(model, MODEL_FILE))
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(data.value)
-        return pd.Series([codec.encode(t or "") for t in texts])
+        found = [np.array(codec.encode(t or ""), np.int32) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
     return ids(text)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,9 @@ from tracelake.llm.common import stored
 from tracelake.session import ship_package
 
 #: Labelled documents the logistic models are fitted on, chosen by a hash of their id; all if fewer.
-MAX_LABELLED = 20_000
+MAX_LABELLED = 10_000
 #: Leading letters that stand for a word's stem, as many languages add endings to the same stem.
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (5, 7)
 #: Words and stems each model may use, those most strongly tied to its label.
 MAX_WORDS = 300
 MIN_DOCS = 8
@@ -54,7 +55,7 @@ def shape_features(text: str) -> list[str]:
 def features(text: str | None) -> set[str]:
     """Distinct lower-case words, their stems (marked ``-``) and shape features (marked ``=``)."""
     text = text or ""
-    words = set(_WORD.findall(text.lower()))
+    words = set(_WORD.findall(" ".join(set(text.lower().split()))))
     stems = {w[:n] + "-" for n in STEM_LENGTHS for w in words if len(w) > n}
     return words | stems | set(shape_features(text))
 
@@ -80,11 +81,14 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     labels = labels.groupBy("doc_id").agg((F.min("quality") == 0).cast("int").alias("low_quality"), (F.max("toxic") == 1).cast("int").alias("toxic"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
-    @F.pandas_udf("array<string>")
-    def feature_array(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(features(t)) for t in texts])
+    def with_features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for i in range(0, len(frame), 200):  # the features of a text take many times its size
+                part = frame[i : i + 200]
+                yield part[[*TARGETS]].assign(features=[sorted(features(t)) for t in part["text"]])
 
-    known = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(*TARGETS, feature_array("text").alias("features")), "labelled")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(*TARGETS, "text")
+    known = stored(labelled.mapInPandas(with_features, "low_quality int, toxic int, features array<string>"), "labelled")
     totals = known.agg(F.count("*").alias("n"), *(F.sum(t).alias(t) for t in TARGETS)).first()
     seen = known.select(*TARGETS, F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), *(F.sum(t).alias(t) for t in TARGETS))
     weights = {}
@@ -97,13 +101,13 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
         is_shape = F.col("feature").contains("=")
         names = [r.feature for r in seen.where((F.col("n") >= MIN_DOCS) & ~is_shape).orderBy(strength.desc(), "feature").limit(MAX_WORDS).collect()]
         names += [r.feature for r in seen.where(is_shape).orderBy("feature").collect()]
-        at = {f: i for i, f in enumerate(names)}
-        wanted = F.array_intersect("features", F.array(*map(F.lit, names)))
-        rows = known.select(target, wanted.alias("features")).collect()
+        names_column = F.array(*map(F.lit, names))
+        found = F.transform(F.array_intersect("features", names_column), lambda f: F.array_position(names_column, f) - 1)
+        rows = known.select(F.col(target).alias("y"), found.alias("at")).toArrow().combine_chunks()
+        at = rows["at"].combine_chunks()
         x = np.zeros((len(rows), len(names)), np.float32)
-        for i, r in enumerate(rows):
-            x[i, [at[f] for f in r.features]] = 1
-        w = fit_logistic(x, np.array([r[0] for r in rows], np.float64))
+        x[at.value_parent_indices().to_numpy(), at.flatten().to_numpy()] = 1
+        w = fit_logistic(x, rows["y"].to_numpy().astype(np.float64))
         weights[target] = dict(zip([*names, ""], w.tolist()))
     return weights
 
@@ -152,18 +156,21 @@ def posterior_shifts(scored: DataFrame, host: str, path: str) -> DataFrame:
 
 
 def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """Adds ``p_low_quality``, ``p_toxic`` and ``keep`` to every document.
+    """``p_low_quality``, ``p_toxic`` and ``keep`` for every document, beside its other columns but ``text``.
 
     ``docs`` has ``doc_id``, ``text`` and the two columns that name a document's host and its path there;
     ``labels`` has ``doc_id``, ``quality`` (0 is low) and ``toxic`` (1 is toxic). A document is kept unless one of the
     probabilities exceeds a half. Null texts count as empty; null hosts and paths are groups of their own; labels
     with a null are left out, and of repeated labels the worse one counts. Without labels of both classes
-    nothing is rejected on that ground. Other columns pass through; those with the names of the results are replaced.
+    nothing is rejected on that ground. Columns with the names of the results are replaced.
     """
-    scored = docs.withColumn("_evidence", evidence(docs, F.col("text"), fit_evidence(docs, labels, max_labelled)))
+    results = [*(f"p_{t}" for t in TARGETS), "keep"]
+    others = [c for c in docs.columns if c not in ("text", *results)]
+    found = evidence(docs, F.col("text"), fit_evidence(docs, labels, max_labelled))
+    scored = stored(docs.select(*others, found.alias("_evidence")), "text-evidence")
     shifts = posterior_shifts(scored, host, path)
     out = scored.join(shifts, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")), "left")
     for t in TARGETS:
         out = out.withColumn(f"p_{t}", 1 / (1 + F.exp(-(F.col(f"_evidence.{t}") + F.coalesce(F.col(f"_shift_{t}"), F.lit(0.0))))))
     keep = (F.col("p_low_quality") <= 0.5) & (F.col("p_toxic") <= 0.5)
-    return out.withColumn("keep", keep).drop("_evidence", "_host", "_path", *(f"_shift_{t}" for t in TARGETS))
+    return out.withColumn("keep", keep).select(*others, *results)
