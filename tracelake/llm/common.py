@@ -8,13 +8,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelake.session import output_dir
+from tracelake.session import output_dir, ship_package
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Makes the package importable in Python workers, and hands them texts in batches of 2 MB at most.
+
+    What a task makes of a batch can take many times its size. A limit that the session already has stays.
+    """
+    ship_package(spark)
+    spark.conf.set(BATCH_BYTES, spark.conf.get(BATCH_BYTES, "2m"))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A new folder for stored tables, which all executors can reach."""
     return output_dir(spark, f"corpus/{label}-{uuid.uuid4().hex}")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.session import ship_package
+from tracelake.llm.common import prepare_workers
 
 WINDOW_WORDS = 13
 #: Benchmark text searched for in one pass; a larger benchmark takes several passes over each document.
@@ -128,7 +128,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", pa
     words; an item without an id marks words but is not listed; repeated items count once. An empty benchmark marks nothing.
     Columns of ``docs`` with the names of the results are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").alias("words"))
     size = items.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     passes = size // pass_bytes + 1

@@ -15,8 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import stored
-from tracelake.session import ship_package
+from tracelake.llm.common import prepare_workers, stored
 
 #: Tokens that a substring must have to count as boilerplate when another page of the host repeats it.
 REPEAT_TOKENS = 6
@@ -122,7 +121,7 @@ def extract_main_text(pages: DataFrame, page_html: str = "html", url: str = "url
     that are not marked as something else stay, less the runs repeated on other pages of the host. Pages without a host are
     compared with none; equal pages of the same address count as one page. A null or empty page has an empty text.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.pandas_udf("article string, left_open array<string>")
     def parsed(htmls: pd.Series) -> pd.DataFrame:

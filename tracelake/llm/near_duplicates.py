@@ -16,9 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import Memo, stored
+from tracelake.llm.common import Memo, prepare_workers, stored
 from tracelake.llm.components import connected_components
-from tracelake.session import ship_package
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -131,7 +130,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     ``doc_id``. A text of fewer words is one n-gram; a null or wordless text is linked with none. Rows without a
     ``doc_id`` are classes of their own without a name; a repeated ``doc_id`` gives one row for each of its rows.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     n_bands = band_count(similarity, recall)
 
     @F.pandas_udf("array<long>")

@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import Memo, tokenizer_bytes
-from tracelake.session import ship_package
+from tracelake.llm.common import Memo, prepare_workers, tokenizer_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a blank inside pieces
@@ -175,7 +174,7 @@ def _codec(model: bytes) -> PieceCodec:
 
 def encode_ids(spark: SparkSession, text: Column, model: str | None = None) -> Column:
     """The ids of a text column as ``array<int>``, ending with the end id; a null text counts as empty."""
-    ship_package(spark)
+    prepare_workers(spark)
     data = spark.sparkContext.broadcast(tokenizer_bytes(model, MODEL_FILE))
 
     @F.arrow_udf("array<int>")
@@ -190,7 +189,7 @@ def encode_ids(spark: SparkSession, text: Column, model: str | None = None) -> C
 
 def decode_ids(spark: SparkSession, ids: Column, model: str | None = None) -> Column:
     """The text of a column of id arrays; null and special ids add nothing."""
-    ship_package(spark)
+    prepare_workers(spark)
     data = spark.sparkContext.broadcast(tokenizer_bytes(model, MODEL_FILE))
 
     @F.pandas_udf("string")
@@ -207,7 +206,7 @@ def encoding_digests(spark: SparkSession, text: Column, model: str | None = None
     ``ids_sha256`` is taken over the decimal ids joined by blanks, ``decoded_sha256`` over the decoded
     text. Any text has a result, however long; a null text counts as empty.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     data = spark.sparkContext.broadcast(tokenizer_bytes(model, MODEL_FILE))
 
     @F.pandas_udf(RESULT)

@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import stored
-from tracelake.session import ship_package
+from tracelake.llm.common import prepare_workers, stored
 
 #: Labelled documents the logistic models are fitted on, chosen by a hash of their id; all if fewer.
 MAX_LABELLED = 10_000
@@ -76,7 +75,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
 
 def fit_evidence(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> dict[str, dict[str, float]]:
     """Weights per target and feature, the constant under ``""``; a target of which there is only one class has none."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labels = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & F.col("toxic").isNotNull())
     labels = labels.groupBy("doc_id").agg((F.min("quality") == 0).cast("int").alias("low_quality"), (F.max("toxic") == 1).cast("int").alias("toxic"))
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
@@ -114,7 +113,7 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
 def evidence(docs: DataFrame, text: Column, weights: dict[str, dict[str, float]]) -> Column:
     """The log odds of each target by a document's own text, as a struct; -20 for a target without a model."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     data = docs.sparkSession.sparkContext.broadcast(pickle.dumps(weights))
     kind = ", ".join(f"{t} double" for t in TARGETS)
 

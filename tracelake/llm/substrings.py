@@ -14,8 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import stored
-from tracelake.session import ship_package
+from tracelake.llm.common import prepare_workers, stored
 
 #: Shorter runs of repeated chunks stay. The chunks at both ends of a passage also hold words around it, so a
 #: passage of 50 words shows as a run of some 35.
@@ -93,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_RUN_WORDS) ->
     but one become empty. Repetition within one document counts as none, and rows equal in ``doc_id`` and text are one
     document. Null texts stay null, empty ones empty. Texts without repeated passages stay as they are to the last byte.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     key = F.xxhash64("doc_id", "text").alias("_key")
     pieces = docs.select(key, F.explode(_digests(F.col("text"))).alias("digest"))
     owners = pieces.groupBy("digest").agg(F.min("_key").alias("owner"), F.max("_key").alias("other")).where("owner < other")

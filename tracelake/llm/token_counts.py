@@ -24,8 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import Memo, tokenizer_bytes
-from tracelake.session import ship_package
+from tracelake.llm.common import Memo, prepare_workers, tokenizer_bytes
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: What the vocabulary file must ask for: this module compiles these steps and no others.
@@ -178,7 +177,7 @@ def count_tokens(spark: SparkSession, text: Column, vocabulary: str | None = Non
 
     A special token's name written in a text counts as that one token. A null or empty text has none.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     data = spark.sparkContext.broadcast(tokenizer_bytes(vocabulary, VOCABULARY_FILE))
 
     @F.pandas_udf("long")

@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.common import stored
-from tracelake.session import ship_package
+from tracelake.llm.common import prepare_workers, stored
 
 SLICES = 2
 BLOCK_VECTORS = 4096
@@ -90,7 +89,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     is compared with vectors of its own length. Ties go to the smaller ``vec_id``; a query without any other vector has
     no rows. Scores must fit a long. Queries and vectors meet in blocks of bounded size.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors = stored(vectors.select("vec_id", "v", F.size("v").alias("length"), is_query.alias("is_query")), "vectors")
     n_vectors, n_queries = vectors.agg(F.count("*"), F.count_if("is_query")).first()
     vector_blocks, query_blocks = n_vectors // BLOCK_VECTORS + 1, n_queries // BLOCK_QUERIES + 1
