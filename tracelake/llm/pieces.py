@@ -56,7 +56,7 @@ class PieceCodec:
         apart = "" if any("\n" in p for p in self.ids) else "\n"
         self.words = re.compile(f"{apart}| +[^ {apart}]*|[^ {apart}]+" if apart else " +[^ ]*|[^ ]+")
         self.last_merge = lru_cache(None)(self._last_merge)
-        self.compatible = lru_cache(1 << 17)(self._compatible)
+        self.compatible = lru_cache(1 << 16)(self._compatible)
         self.shorter = lru_cache(1 << 16)(self._shorter)
         self.encoded = Memo(lambda word: " ".join(map(str, self.encode_word(word))), limit=150_000)
         self.decoded = Memo(self.decode_part, limit=50_000, longest=400)
@@ -151,8 +151,11 @@ class PieceCodec:
         return list(map(self.encoded.__getitem__, self.words.findall(" " + text.replace(SPACE, " "))))
 
     def encode(self, text: str) -> list[int]:
+        return self.encode_array(text).tolist()
+
+    def encode_array(self, text: str) -> np.ndarray:
         """The ids of a text, followed by the end id."""
-        return [int(i) for part in self.encode_parts(text) for i in part.split(" ")] + [self.end_id]
+        return np.fromstring(" ".join([*self.encode_parts(text), str(self.end_id)]), np.int32, sep=" ")
 
     def decode_parts(self, parts: list[str]) -> str:
         return "".join(map(self.decoded.__getitem__, parts)).removeprefix(" ")
@@ -180,7 +183,7 @@ def encode_ids(spark: SparkSession, text: Column, model: str | None = None) -> C
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         codec = _codec(data.value)
-        found = [np.array(codec.encode(t or ""), np.int32) for t in texts.to_pylist()]
+        found = [codec.encode_array(t or "") for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
