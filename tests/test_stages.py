@@ -39,3 +39,10 @@ def test_resumes_at_the_stopped_stage(spark, sf0001, scratch, monkeypatch):
     # A finished run is not recomputed.
     ST.run_outcome_batch(spark, log, run_dir)
     assert _markers(spark, run_dir) == second
+
+    # Changed events start the run anew.
+    fewer = log.where("case_id != 'N0'")
+    changed = {r["table_name"]: r["n_rows"] for r in ST.run_outcome_batch(spark, fewer, run_dir).collect()}
+    assert changed["events"] == fewer.count() < out["events"]
+    third = _markers(spark, run_dir)
+    assert all(third[stage] > second[stage] for stage in ST.STAGES)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators.features import feature_labels, feature_names
+from tracelake.operators.sampling import sample_rows
 from tracelake.session import materialize
 
 # Forest settings: 100 trees, Gini impurity, bootstrap samples, sqrt(features) per split,
@@ -25,6 +26,8 @@ MAX_BINS = 128
 SEED = 42
 # Memory for node statistics per pass: more nodes are split per pass over the data.
 MAX_MEMORY_MB = 1024
+# Labelled cases the forest is fitted on, drawn at random; all if fewer. Its size grows with them.
+MAX_TRAINING_ROWS = 1_000_000
 
 
 @dataclass
@@ -56,10 +59,12 @@ def train_forest(
     num_trees: int = NUM_TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
+    max_rows: int = MAX_TRAINING_ROWS,
 ) -> Forest:
-    """Fits the forest on ``case_id, amount, counts, label`` rows."""
+    """Fits the forest on ``case_id, amount, counts, label`` rows, at most ``max_rows`` of them."""
     names = features or feature_names(feats)
-    data = materialize(vectorize(feats, names).select("features", F.col("label").cast("double").alias("label")))
+    sample = sample_rows(feats.select("case_id", "amount", "counts", "label"), "case_id", max_rows, seed, "forest")
+    data = materialize(vectorize(sample, names).select("features", F.col("label").cast("double").alias("label")))
     rf = RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,

@@ -17,7 +17,7 @@ from tracelake.operators import log as L
 from tracelake.operators import markov as MK
 from tracelake.operators import sampling as S
 from tracelake.operators import variants as V
-from tracelake.session import output_dir
+from tracelake.session import materialize, output_dir
 from tracelake.sources.tables import read_fine_log, read_named, validate_fine_events
 
 
@@ -193,13 +193,13 @@ def class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = FT.forest_features(fine_log(spark, data_dir), k=2)
-    return S.stratified_split(feats.select("case_id", "label"), test_size=0.2, seed=42)
+    """The split of the forest's cases; which cases have features follows from their length and label alone."""
+    return S.stratified_split(C.full_prefix_cases(fine_log(spark, data_dir), k=2).select("case_id", "label"), test_size=0.2, seed=42)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    seqs = FT.lstm_sequences(fine_log(spark, data_dir), k=5)[0]
-    return S.random_split(seqs.select("case_id", "label"), train_size=0.8, seed=42)
+    """The split of the sequence model's cases, those longer than its prefixes."""
+    return S.random_split(C.ongoing_cases(fine_log(spark, data_dir), k=5).select("case_id", "label"), train_size=0.8, seed=42)
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +224,7 @@ def generate_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_event_log(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Generated traces as an event log, also stored as CSV with the XES column names."""
-    traces = generate_traces(spark, data_dir)
+    traces = materialize(generate_traces(spark, data_dir))
     out = MK.synthetic_log(traces)
     MK.write_log_csv(out, out_path or output_dir(spark, "synthetic_event_log"))
     return out

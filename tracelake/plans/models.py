@@ -1,7 +1,7 @@
 """Jobs that train, score, store and explain the outcome models on the fine log.
 
 Training the forest is the expensive step, so a job that only needs the fitted forest
-reuses the one fitted for the same data folder earlier in the same session.
+reuses the one fitted for the same events earlier in the same session.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tracelake.operators import features as FT
 from tracelake.operators import metrics as M
 from tracelake.operators import sampling as S
 from tracelake.session import materialize, output_dir
-from tracelake.sources.tables import read_fine_log, read_named
+from tracelake.sources.tables import fingerprint, read_fine_log, read_named
 
 _FITTED: dict[tuple[str, str], tuple] = {}
 
@@ -31,8 +31,8 @@ def split_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def fitted_forest(spark: SparkSession, data_dir: str):
-    """``(forest, train, test)`` for a data folder, fitted once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """``(forest, train, test)`` for a data folder, fitted once per session and state of its events."""
+    key = (spark.sparkContext.applicationId, fingerprint(read_fine_log(spark, data_dir)))
     if key not in _FITTED:
         train, test, _both = split_features(spark, data_dir)
         forest = RF.train_forest(train)
@@ -96,7 +96,7 @@ _FITTED_SEQ: dict[tuple[str, str, bool], tuple] = {}
 
 def fitted_sequence_model(spark: SparkSession, data_dir: str, padded: bool = False):
     """``(model, test rows, vocabulary)``: weighted on prefixes of cases longer than 5, or unweighted on padded ones."""
-    key = (spark.sparkContext.applicationId, data_dir, padded)
+    key = (spark.sparkContext.applicationId, fingerprint(read_fine_log(spark, data_dir)), padded)
     if key not in _FITTED_SEQ:
         both, vocab = _sequence_data(spark, data_dir, padded)
         train = both.where(F.col("split") == "train")
@@ -130,7 +130,7 @@ def training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_forest_path(spark: SparkSession, data_dir: str) -> str:
     forest, _train, _test = fitted_forest(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, "path")
+    key = (spark.sparkContext.applicationId, fingerprint(read_fine_log(spark, data_dir)), "path")
     if key not in _FITTED:
         path = output_dir(spark, "forest_for_attributions")
         RF.save_forest(forest, spark, path)

@@ -38,6 +38,12 @@ def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name))
 
 
+def fingerprint(df: DataFrame) -> str:
+    """The row count and a sum of row hashes: the same for the same rows in any order, else almost surely another."""
+    total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{total[0]}:{total[1]}"
+
+
 def to_event_log(
     df: DataFrame,
     case: str = "case_id",
