@@ -70,8 +70,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals the documents, at first kept together by source, over ``SHARDS`` shards of equal row counts."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    shard = resharding.balanced_shard(docs, F.pmod(F.crc32("source"), F.lit(SHARDS)), SHARDS)
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")  # tells repeated rows apart
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "source", place.alias("place"))
+    shard = resharding.balanced_shard(docs, F.pmod(F.crc32("source"), F.lit(SHARDS)), SHARDS, F.col("place"))
     written = resharding.write_shards(docs, shard, new_folder(spark, "shards"))
     return written.select(
         "doc_id",

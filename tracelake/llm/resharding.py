@@ -107,13 +107,14 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def balanced_shard(docs: DataFrame, old_shard: Column, shards: int) -> Column:
-    """The shard of each document after evening out the row counts, as a rule on ``doc_id``, ``text`` and the old shard.
+def balanced_shard(docs: DataFrame, old_shard: Column, shards: int, row_key: Column | None = None) -> Column:
+    """The shard of each document after evening out the row counts, as a rule on ``text``, the old shard and ``row_key``.
 
-    Counts end up at most one apart; rows that repeat a ``doc_id`` and a size stay together, so they can shift a count by their number.
+    Counts end up at most one apart if ``row_key``, a long, differs from row to row. It defaults to a hash of ``doc_id``; rows that
+    then repeat an id and a size stay together, so they can shift a count by their number.
     A null old shard counts as shard 0.
     """
-    old, size, key = F.coalesce(old_shard.cast("int"), F.lit(0)), text_size(F.col("text")), F.xxhash64("doc_id")
+    old, size, key = F.coalesce(old_shard.cast("int"), F.lit(0)), text_size(F.col("text")), F.xxhash64("doc_id") if row_key is None else row_key
     rows = stored(docs.select(old.alias("old"), size.alias("size"), key.alias("key")), "document-sizes")
     step = F.floor(F.log2("size") * 2)
     blocks = rows.groupBy("old", step.alias("step")).agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).orderBy("old", "step").collect()
