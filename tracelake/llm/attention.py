@@ -43,11 +43,13 @@ def forward(w: Weights, pairs: np.ndarray, before: np.ndarray) -> tuple[np.ndarr
     a = q @ k.transpose(0, 2, 1)
     a *= WIDTH**-0.5
     a += _FUTURE
-    np.exp(a, out=a)  # the scores are small, masked ones vanish
+    a -= a.max(-1, keepdims=True)
+    np.exp(a, out=a)
     a /= a.sum(-1, keepdims=True)
     h = a @ v
     logits = h.reshape(-1, WIDTH) @ w["out"]
     logits += pairs[before.ravel()]
+    logits -= logits.max(-1, keepdims=True)
     logits -= np.log(np.exp(logits).sum(-1, keepdims=True))
     return logits, (x, q, k, v, a, h)
 
