@@ -21,6 +21,24 @@ def test_repeated_runs_of_a_host_go(spark):
     assert got == {i: f"Story{i} number{i}" for i in range(6)} | {7: "", 8: "Home News Sport Travel About Contact"}
 
 
+def test_only_whole_blocks_that_many_pages_repeat_go(spark):
+    menu = "Home News Sport Travel About Contact"
+    story = "The old bridge over the river was closed for repairs on Monday"
+    phrase = "closed for repairs on Monday morning"
+    rows = [(i, f"http://h.org/story?utm_source={i}", f"<div>{menu}</div><p>{story}</p>") for i in range(4)]  # one page at four addresses
+    rows += [(i, f"http://h.org/{i}", f"<div>{menu}</div><p>Road{i} is {phrase} says office{i}</p>") for i in range(4, 8)]
+    rows += [(8, "http://h.org/8", f"<nav>{menu}</nav><article><p>{menu}</p></article><p>{menu}</p><p>Own note</p>")]
+    # Other hosts: markup of two pages tells what the unmarked menu of the third is.
+    rows += [(i, f"http://g.org/{i}", f"<nav>{menu}</nav><article>Text{i}</article>") for i in (9, 10)] + [(11, "http://g.org/11", f"<div>{menu}</div><p>Text11</p>")]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == (
+        {i: story for i in range(4)}
+        | {i: f"Road{i} is {phrase} says office{i}" for i in range(4, 8)}
+        | {8: f"{menu}\nOwn note"}
+        | {i: f"Text{i}" for i in (9, 10, 11)}
+    )
+
+
 def test_top_k_equals_brute_force(spark, sf001):
     # Vectors that tie, repeat or can't be used are made up for the test.
     odd = spark.createDataFrame([(900, None), (1000, []), (1100, [None]), (1200, [float("nan")]), (1300, [1.0, 2.0]), (1301, [1.0, 2.0]), (1302, [1.0, 2.0])], "vec_id long, embedding array<float>")

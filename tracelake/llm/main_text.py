@@ -1,9 +1,9 @@
 """Main text of web pages: markup where it says what is what, and repetition across a host where it does not.
 
 Blocks inside an article or main element are the article; menus, footers, adverts and the like are known by their elements, roles
-and class names. Pages without an article element leave blocks open. For these the
-token streams of each host's pages are searched for long repeated substrings with a suffix array: all suffixes of a host are brought in
-order, and those that share their first tokens stand together. What is repeated on another page is boilerplate; unique runs stay.
+and class names. Markup leaves all other blocks open. To decide these, the token streams of all pages of a host, less their
+article blocks, are searched for long repeated substrings with a suffix array: all suffixes of a host are brought in order, and
+those that share their first tokens stand together. An open block made up of what many pages repeat is boilerplate; all others stay.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tracelake.llm.common import prepare_workers, stored
 
-#: Tokens that a substring must have to count as boilerplate when another page of the host repeats it.
+#: Tokens that a substring must have, and different pages of the host that must hold it, to count as boilerplate.
 REPEAT_TOKENS = 6
+REPEAT_PAGES = 3
 
 ARTICLE = {"article", "main"}
 #: Elements whose content is never article text.
@@ -52,18 +53,17 @@ def _is_marked(attributes: str) -> bool:
     return any(not MARKS.isdisjoint(_WORD.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
 
 
-def blocks(page: str | None) -> tuple[list[str], list[str]]:
-    """The blocks of a page's article, and those that its markup leaves open."""
-    article: list[str] = []
-    left_open: list[str] = []
-    inside: list[tuple[str, list[str] | None]] = []  # open elements and where their text goes
+def marked_blocks(page: str | None) -> list[tuple[str, str]]:
+    """The blocks of a page in order, each with what its markup says: ``a`` for article, ``x`` for something else, ``o`` if that is open."""
+    found: list[tuple[str, str]] = []
+    inside: list[tuple[str, str]] = []  # open elements and the kind of the text around them
     text: list[str] = []
-    goes_to: list[str] | None = left_open
+    kind = "o"
 
     def finish() -> None:
         if text:
-            if goes_to is not None and (block := " ".join(html.unescape("".join(text)).split())):
-                goes_to.append(block)
+            if block := " ".join(html.unescape("".join(text)).split()):
+                found.append((kind, block))
             text.clear()
 
     at, page = 0, page or ""
@@ -84,70 +84,82 @@ def blocks(page: str | None) -> tuple[list[str], list[str]]:
             if any(n == name for n, _ in inside):
                 while inside[-1][0] != name:
                     finish() if inside[-1][0] not in INLINE else None
-                    goes_to = inside.pop()[1]
-                goes_to = inside.pop()[1]
+                    kind = inside.pop()[1]
+                kind = inside.pop()[1]
             continue
-        before = goes_to
+        before = kind
         marked = "=" in m["attributes"] and name not in ("html", "body") and _is_marked(m["attributes"])
-        if goes_to is not None and (name in ASIDE or marked or name == "header" and goes_to is left_open):
+        if kind != "x" and (name in ASIDE or marked or name == "header" and kind == "o"):
             finish()
-            goes_to = None
-        elif name in ARTICLE and goes_to is not None:
-            goes_to = article
+            kind = "x"
+        elif name in ARTICLE and kind != "x":
+            kind = "a"
         inside.append((name, before))
     text.append(page[at:])
     finish()
-    return article, left_open
+    return found
+
+
+def blocks(page: str | None) -> tuple[list[str], list[str]]:
+    """The blocks of a page's article, and those that its markup leaves open."""
+    found = marked_blocks(page)
+    return [b for kind, b in found if kind == "a"], [b for kind, b in found if kind == "o"]
 
 
-def _covered(open_pages: DataFrame, repeat: int) -> DataFrame:
-    """``_row`` and the token positions of its stream that lie in a substring repeated on another page of the host.
+def _covered(streams: DataFrame, repeat: int, min_pages: int) -> DataFrame:
+    """``_row`` and the places in its stream at which a substring starts that ``min_pages`` different pages of the host hold.
 
     Suffixes are compared by their first ``repeat`` tokens, which finds every repeated substring of that length or more.
+    Only streams with open blocks are returned.
     """
     starts = F.sequence(F.lit(0), F.size("tokens") - repeat)
     heads = F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.array_join(F.slice("tokens", i + 1, repeat), " ")).alias("head")))
-    suffixes = open_pages.where(F.size("tokens") >= repeat).select("host", "_row", F.explode(heads).alias("s")).select("host", "_row", "s.*")
-    repeated = suffixes.groupBy("host", "head").agg(F.min("_row").alias("a"), F.max("_row").alias("b")).where("a < b").select("host", "head")
-    hits = suffixes.join(stored(repeated, "repeated-suffixes"), ["host", "head"])
+    suffixes = streams.where(F.size("tokens") >= repeat).select("host", "page", "is_open", "_row", F.explode(heads).alias("s")).select("host", "page", "is_open", "_row", "s.*")
+    repeated = suffixes.groupBy("host", "head").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= min_pages).select("host", "head")
+    hits = suffixes.where("is_open").join(stored(repeated, "repeated-suffixes"), ["host", "head"])
     return hits.groupBy("_row").agg(F.collect_set("at").alias("repeated_at"))
 
 
-def extract_main_text(pages: DataFrame, page_html: str = "html", url: str = "url", repeat: int = REPEAT_TOKENS) -> DataFrame:
+def extract_main_text(pages: DataFrame, page_html: str = "html", url: str = "url", repeat: int = REPEAT_TOKENS, min_pages: int = REPEAT_PAGES) -> DataFrame:
     """Adds ``text``, the main text of each page, to the other columns and drops the html.
 
-    Blocks are joined by a line feed, in page order, with character references decoded and white space inside a block turned into one blank. A
-    page with text in an article element gives exactly that text, repeated elsewhere or not. Of other pages all blocks
-    that are not marked as something else stay, less the runs repeated on other pages of the host. Pages without a host are
-    compared with none; equal pages of the same address count as one page. A null or empty page has an empty text.
+    Blocks are joined by a line feed, in page order, with character references decoded and white space inside a block turned into one blank.
+    Blocks of an article element stay, repeated elsewhere or not, and those marked as something else go. Of the others a block
+    goes as a whole if each of its tokens lies in a run of ``repeat`` tokens that ``min_pages`` pages of the host hold outside
+    their articles. Pages of equal text count as one, whatever their addresses. Pages without a host are compared
+    with none. A null or empty page has an empty text.
     """
     prepare_workers(pages.sparkSession)
 
-    @F.pandas_udf("article string, left_open array<string>")
+    @F.pandas_udf("kinds string, blocks array<string>")
     def parsed(htmls: pd.Series) -> pd.DataFrame:
-        rows = [(("\n".join(a), []) if a else (None, o)) for a, o in map(blocks, htmls)]
-        return pd.DataFrame(rows, columns=["article", "left_open"])
+        rows = [("".join(k for k, _ in found), [b for _, b in found]) for found in map(marked_blocks, htmls)]
+        return pd.DataFrame(rows, columns=["kinds", "blocks"])
 
     @F.pandas_udf("string")
-    def unique_runs(block_lists: pd.Series, repeated: pd.Series) -> pd.Series:
+    def main_blocks(kinds: pd.Series, block_lists: pd.Series, repeated: pd.Series) -> pd.Series:
         out = []
-        for page_blocks, starts in zip(block_lists, repeated):
+        for page_kinds, page_blocks, starts in zip(kinds, block_lists, repeated):
             covered = set() if starts is None else {i for s in starts for i in range(s, s + repeat)}
             at, kept = 0, []
-            for block in page_blocks if page_blocks is not None else ():
-                words = block.split(" ")
-                kept.append(" ".join(w for i, w in enumerate(words, at) if i not in covered))
-                at += len(words)
-            out.append("\n".join(filter(None, kept)))
+            for kind, block in zip(page_kinds, page_blocks):
+                if kind == "a":
+                    kept.append(block)
+                    continue
+                end = at + block.count(" ") + 1
+                if kind == "o" and not (covered and covered.issuperset(range(at, end))):
+                    kept.append(block)
+                at = end
+            out.append("\n".join(kept))
         return pd.Series(out)
 
     row: Column = F.xxhash64(url, page_html)
     others = [c for c in pages.columns if c not in (page_html, "text")]
     read = stored(pages.select(*others, row.alias("_row"), parsed(page_html).alias("_parsed")), "page-blocks")
     host = F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)", 1))
-    tokens = F.flatten(F.transform("_parsed.left_open", lambda b: F.split(b, " ")))
-    left_open = read.where("_parsed.article IS NULL").select("_row", host.alias("host"), tokens.alias("tokens")).where("host != ''")
-    covered = stored(_covered(left_open, repeat), "repeated-runs")
+    of_kind = lambda kinds: F.filter("_parsed.blocks", lambda _, i: F.substring("_parsed.kinds", i + 1, F.lit(1)).isin(*kinds))
+    tokens = F.flatten(F.transform(of_kind("ox"), lambda b: F.split(b, " ")))
+    streams = read.select("_row", host.alias("host"), F.xxhash64(of_kind("ao")).alias("page"), F.contains("_parsed.kinds", F.lit("o")).alias("is_open"), tokens.alias("tokens"))
+    covered = stored(_covered(streams.where("host != ''"), repeat, min_pages), "repeated-runs")
     joined = read.join(covered, "_row", "left")
-    text = F.when(F.col("_parsed.article").isNotNull(), F.col("_parsed.article")).otherwise(unique_runs("_parsed.left_open", "repeated_at"))
-    return joined.select(*others, text.alias("text"))
+    return joined.select(*others, main_blocks("_parsed.kinds", "_parsed.blocks", "repeated_at").alias("text"))
