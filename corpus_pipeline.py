@@ -13,26 +13,35 @@ from tracelake.llm.common import stored, table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not listed; rows without one stay."""
-    return docs.join(stored(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(*docs.columns)
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents read from files, with the place of each row there as ``_row``: it tells apart rows that repeat or lack a ``doc_id``."""
+    return docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``_row`` is not listed, less that column."""
+    return docs.join(stored(rows.select("_row"), "dropped-rows"), "_row", "left_anti").drop("_row")
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the classifier holds to be of low quality or toxic."""
-    judged = quality.classify(docs.select("doc_id", "text", "source", "lang"), table(spark, data_dir, "labels"))
-    return without(docs, judged.where("NOT keep"))
+    rows = keyed(docs)
+    judged = quality.classify(rows.select("_row", "doc_id", "text", "source", "lang"), table(spark, data_dir, "labels"))
+    return without(rows, judged.where("NOT keep")).select(*docs.columns)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each class of near copies, the one with the smallest id."""
-    classes = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    return without(docs, classes.where("doc_id != class_id"))
+    rows = keyed(docs)
+    classes = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+    copies = stored(classes.select(F.col("doc_id").alias("_row"), "class_id").join(rows.select("_row", "doc_id"), "_row"), "near-copies")
+    first = copies.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    return without(rows, copies.join(first, "_row", "left_anti")).select(*docs.columns)
 
 
 def substring_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes passages that stand in another document too; a text of which nothing is left goes."""
-    cleaned = substrings.remove_repeated_passages(docs).where("removed_words = 0 OR text != ''")
+    cleaned = substrings.remove_repeated_passages(keyed(docs), key=F.col("_row")).where("removed_words = 0 OR text != ''")
     return cleaned.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

@@ -13,7 +13,7 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.llm.common import prepare_workers, stored
@@ -68,16 +68,16 @@ def without_stretches(text: str | None, starts: np.ndarray | None, n_words: int
     return b"".join([*kept, data[at:]]).decode().strip(), int(gone.sum())
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_words: int = PASSAGE_WORDS, key: Column | None = None) -> DataFrame:
     """Replaces ``text`` by what is left of it and adds ``removed_words`` to every document.
 
-    A passage of ``min_words`` words or more stays in the document with the smallest hash of its id and text, and goes from
+    A passage of ``min_words`` words or more stays in the document with the smallest ``key``, a long, and goes from
     all others; of whole copies that long, all but one become empty. Words are what stands between ASCII white space, which
-    itself is not compared. Repetition within one document counts as none, and rows equal in ``doc_id`` and text are one
-    document. Null texts stay null, empty ones empty. Texts without repeated passages stay as they are to the last byte.
+    itself is not compared. Repetition within one document counts as none, and rows of equal key are one document; without a
+    ``key`` it is a hash of ``doc_id`` and text. Null texts stay null, empty ones empty. Texts without repeated passages stay as they are to the last byte.
     """
     prepare_workers(docs.sparkSession)
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text") if key is None else key)
 
     @F.pandas_udf("array<long>")
     def anchors(texts: pd.Series) -> pd.Series:
