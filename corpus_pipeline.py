@@ -51,8 +51,8 @@ def decontamination_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encodes the remaining texts for training."""
-    return docs.select("doc_id", pieces.encode_ids(spark, F.col("text")).alias("ids"))
+    """Encodes the remaining texts for training and decodes them again; the digest tells whether the ids give the text back."""
+    return docs.select("doc_id", pieces.encode_and_decode(spark, F.col("text")).alias("e")).select("doc_id", "e.*")
 
 
 STAGES: list[tuple[str, Stage]] = [

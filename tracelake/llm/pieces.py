@@ -60,6 +60,7 @@ class PieceCodec:
         self.shorter = lru_cache(1 << 16)(self._shorter)
         self.encoded = Memo(lambda word: " ".join(map(str, self.encode_word(word))), limit=150_000)
         self.decoded = Memo(self.decode_part, limit=50_000, longest=400)
+        self.text_of = {i: p.replace(SPACE, " ") for p, i in self.ids.items()}
         self.plain = {str(i): p.replace(SPACE, " ") for p, i in self.ids.items()}
 
     def merge(self, text: str, down_to: int = 1) -> list[str]:
@@ -160,6 +161,16 @@ class PieceCodec:
     def decode_parts(self, parts: list[str]) -> str:
         return "".join(map(self.decoded.__getitem__, parts)).removeprefix(" ")
 
+    def decode_array(self, ids: np.ndarray) -> str:
+        """The text of an id array, by whole pieces where it holds no bytes but the end id."""
+        listed = ids.tolist()
+        if listed and listed[-1] == self.end_id:
+            listed.pop()
+        try:
+            return "".join(map(self.text_of.__getitem__, listed)).removeprefix(" ")
+        except KeyError:  # bytes or special ids
+            return self.decode(listed)
+
     def decode(self, ids: list[int]) -> str:
         return self.decode_word(ids).removeprefix(" ")
 
@@ -190,6 +201,26 @@ def encode_ids(spark: SparkSession, text: Column, model: str | None = None) -> C
     return ids(text)
 
 
+def encode_and_decode(spark: SparkSession, text: Column, model: str | None = None) -> Column:
+    """The ids of a text column, as ``encode_ids`` gives them, and the digest of the text decoded from them again."""
+    prepare_workers(spark)
+    data = spark.sparkContext.broadcast(tokenizer_bytes(model, MODEL_FILE))
+
+    @F.arrow_udf("ids array<int>, decoded_sha256 string")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(data.value)
+        found, digests = [], []
+        for t in texts:
+            ids = codec.encode_array(t.as_py() or "")
+            found.append(ids)
+            digests.append(hashlib.sha256(codec.decode_array(ids).encode()).hexdigest())
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+        return pa.StructArray.from_arrays([ids, pa.array(digests, pa.string())], ["ids", "decoded_sha256"])
+
+    return both(text)
+
+
 def decode_ids(spark: SparkSession, ids: Column, model: str | None = None) -> Column:
     """The text of a column of id arrays; null and special ids add nothing."""
     prepare_workers(spark)
