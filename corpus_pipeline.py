@@ -41,7 +41,9 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def substring_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Removes passages that stand in another document too; a text of which nothing is left goes."""
-    cleaned = substrings.remove_repeated_passages(keyed(docs), key=F.col("_row")).where("removed_words = 0 OR text != ''")
+    # Ids and texts decide which document keeps a passage, so that it is the same one in every run; rows tell copies apart.
+    key = F.shiftleft(F.xxhash64("doc_id", "text"), 32).bitwiseOR(F.col("_row").bitwiseAND(F.lit(0xFFFFFFFF)))
+    cleaned = substrings.remove_repeated_passages(keyed(docs), key=key).where("removed_words = 0 OR text != ''")
     return cleaned.withColumn("n_chars", F.when(F.col("removed_words") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 
