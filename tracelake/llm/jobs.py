@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontamination, language_model, main_text, near_duplicates, pieces, quality, resharding, substrings, token_counts, top_scores
+from tracelake.llm import (
+    decontamination, filter_audit, language_model, main_text, near_duplicates, pieces, quality, resharding, simhash, substrings,
+    token_counts, top_scores,
+)
 from tracelake.llm.common import new_folder, table
 
 TOKEN_LIMIT = 2048
@@ -95,3 +98,15 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return language_model.score_texts(docs, ~F.col("held_out"))
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies that it belongs to."""
+    found = simhash.near_copies(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, for all orders in which they can run."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return filter_audit.filter_interactions(docs, table(spark, data_dir, "labels"))
