@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "fine_events", "events", "case_scores", "scenarios", "net_places", "net_transitions", "net_arcs", "log_files",
+    "fine_events", "events", "case_scores", "scenarios", "net_places", "net_transitions", "net_arcs", "log_files", "task_events",
 ]
 
 

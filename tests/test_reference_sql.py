@@ -3,9 +3,9 @@
 import pytest
 
 from tests.oracle import assert_same, duck
-from tracelake.plans import clicks, fines, reference_sql, reference_sql_names, scores
+from tracelake.plans import clicks, fines, reference_sql, reference_sql_names, scores, tasks
 
-MODULES = [fines, clicks, scores]
+MODULES = [fines, clicks, scores, tasks]
 
 
 def job(name):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.operators import conformance as CF
+from tracelake.operators import deviations as D
 from tracelake.operators import sampling as S
 from tracelake.sources.tables import read_fine_log, read_named
 
@@ -31,3 +32,8 @@ def sampled_fitness(spark: SparkSession, data_dir: str, n: int = 2000, seed: int
     sample = S.sample_cases(read_fine_log(spark, data_dir), n=n, seed=seed)
     replayed = CF.token_replay(sample, *_nets(spark, data_dir))
     return CF.log_fitness(replayed).select("net_id", "perc_fit_traces", "n_cases")
+
+
+def replay_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which activities, and how often short of the end, the cases of the log leave each given net."""
+    return D.replay_deviations(read_fine_log(spark, data_dir), *_nets(spark, data_dir))

@@ -15,6 +15,7 @@ from tracelake.operators import explore as E
 from tracelake.operators import features as FT
 from tracelake.operators import log as L
 from tracelake.operators import markov as MK
+from tracelake.operators import process_map as PM
 from tracelake.operators import sampling as S
 from tracelake.operators import variants as V
 from tracelake.session import materialize, output_dir
@@ -246,3 +247,8 @@ def activity_rework(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.resource_workload(read_fine_log(spark, data_dir, with_resource=True))
+
+
+def process_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which activities follow which, how surely, and the links that every activity hangs on."""
+    return PM.process_map(fine_log(spark, data_dir))
