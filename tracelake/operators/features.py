@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions import fill_missing, pad_sequence
-from tracelake.operators.cases import DEFAULT_RULES, case_table, completed_cases
+from tracelake.operators.cases import DEFAULT_RULES, OPEN_LABEL, case_table, completed_cases
 from tracelake.operators.log import prefix_events
 from tracelake.operators.ordering import TIME_ORDER, order_key
 from tracelake.session import pinned
@@ -67,6 +67,13 @@ def forest_features(log: DataFrame, k: int = 2, rules=None) -> DataFrame:
     )
 
 
+def open_case_features(log: DataFrame, k: int = 2, rules=None) -> DataFrame:
+    """The features of :func:`forest_features` for cases that are still open, without a label."""
+    cases = case_table(log, rules or DEFAULT_RULES).where((F.col("label") == OPEN_LABEL) & (F.col("total_length") >= k))
+    joined = prefix_summary(log, k).join(cases.select("case_id"), "case_id")
+    return joined.select("case_id", F.col("amount").cast("double").alias("amount"), _counts_map(F.col("prefix")).alias("counts"))
+
+
 def activity_counts(log: DataFrame, k: int = 2, rules=None) -> DataFrame:
     """Long form of the prefix crosstab: one row per (case, activity) with a nonzero count."""
     feats = forest_features(log, k, rules)

@@ -6,12 +6,16 @@ reuses the one fitted for the same events earlier in the same session.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.models import backtest as BT
 from tracelake.models import explain as EX
 from tracelake.models import forest as RF
 from tracelake.models import sequence as SQ
+from tracelake.models import worklist as WL
 from tracelake.operators import cases as C
 from tracelake.operators import features as FT
 from tracelake.operators import metrics as M
@@ -129,10 +133,11 @@ def training_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_forest_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the forest of this folder's events is stored, in a place that no other forest shares."""
     forest, _train, _test = fitted_forest(spark, data_dir)
     key = (spark.sparkContext.applicationId, fingerprint(read_fine_log(spark, data_dir)), "path")
     if key not in _FITTED:
-        path = output_dir(spark, "forest_for_attributions")
+        path = output_dir(spark, f"forest_for_attributions/{uuid.uuid4().hex}")
         RF.save_forest(forest, spark, path)
         _FITTED[key] = (path,)
     return _FITTED[key][0]
@@ -151,3 +156,16 @@ def shap_values(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 4
 def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features by mean absolute attribution, with the direction of their effect."""
     return EX.shap_summary(shap_values(spark, data_dir))
+
+
+def open_case_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open fine with its risk of collection, the recommended action and the reasons for the risk."""
+    forest, _train, _test = fitted_forest(spark, data_dir)
+    cases = FT.open_case_features(read_fine_log(spark, data_dir), k=2)
+    return WL.worklist(forest, f"{_stored_forest_path(spark, data_dir)}/model", cases)
+
+
+def forest_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a forest fitted on fines that had ended ranks those of the following year, for every year."""
+    log = read_fine_log(spark, data_dir)
+    return BT.yearly_backtest(FT.forest_features(log, k=2), log)

@@ -261,3 +261,8 @@ def read_xes_dir(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """Events of every ``.xes`` / ``.xes.gz`` log under a folder (the gzipped one when a stem has
     both), and the unreadable files; raises ``FileNotFoundError`` when there is none."""
     return read_xes(read_binary_files(spark, path))
+
+
+def log_events(files: DataFrame, kind: str) -> DataFrame:
+    """Events of all readable log files (``kind="xes"``) or archives (``"zip"``); none if there is no such file."""
+    return flatten_traces(parse_traces(split_files(xes_files(files, kind))), with_member=True)
