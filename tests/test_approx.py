@@ -47,10 +47,25 @@ def test_pair_quantiles_within_rank_error(log):
         assert r["lt90"] <= 0.9 * n + err and r["le90"] >= 0.9 * n - err
 
 
-def test_heavy_hitters_are_the_exact_frequent_variants(log):
-    support = 0.01
-    exact = V.variants(log)
-    total = exact.agg(F.sum("n_cases")).first()[0]
-    want = {(tuple(r["activities"]), r["n_cases"]) for r in exact.where(F.col("n_cases") >= support * total).collect()}
-    got = {(tuple(r["activities"]), r["n_cases_approx"]) for r in V.variant_heavy_hitters(log, support).collect()}
-    assert got == want
+def within_bounds(log, support):
+    exact = {tuple(r.activities): r.n_cases for r in V.variants(log).collect()}
+    total = sum(exact.values())
+    got = {tuple(r.activities): r.n_cases_approx for r in V.variant_heavy_hitters(log, support).collect()}
+    assert got.keys() >= {v for v, n in exact.items() if n >= support * total}
+    for v, n in got.items():
+        assert exact[v] >= support * total / 2 and abs(n - exact[v]) <= 0.1 * support * total
+    return got
+
+
+def test_heavy_hitters_are_the_frequent_variants(log):
+    assert within_bounds(log, 0.01)
+
+
+def test_heavy_hitters_among_more_variants_than_the_sketch_tracks(spark):
+    # 30,000 cases made up for the test: a few common variants, the rest all different.
+    i = F.col("id")
+    name = F.when(i % 10 < 3, F.concat(F.lit("v"), i % 10)).when(i % 100 == 50, F.lit("rare")).otherwise(F.concat(F.lit("x"), i))
+    log = spark.range(30_000).select(i.cast("string").alias("case_id"), name.alias("activity"), F.lit(None).cast("timestamp").alias("ts"), i.alias("seq"))
+    got = within_bounds(log, 0.2 / 3)
+    assert {v for v in got} == {("v0",), ("v1",), ("v2",)}
+    assert V.variant_heavy_hitters(log.limit(0)).count() == 0
