@@ -4,8 +4,10 @@ duplicate stems, truncated archives and non-log files."""
 import datetime as dt
 import gzip
 import io
+import re
 import zipfile
 
+import pandas as pd
 import pytest
 
 from tracelake.sources import xes as X
@@ -107,6 +109,47 @@ def test_zip_members(landing):
     assert len(rows) == 3
 
 
+def locked(archive):
+    """Marks the first member of an archive as encrypted, as if it had been packed with a password."""
+    raw = bytearray(archive)
+    for header, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        raw[raw.index(header) + flags] |= 1
+    return bytes(raw)
+
+
+def test_encodings_prefixes_and_comments(spark):
+    # Logs made up for the test: the same events in other encodings and with other markup.
+    latin = LOG.replace("UTF-8", "ISO-8859-1").encode("latin-1")
+    windows = LOG.replace("UTF-8", "windows-1252").replace("ü", "€").encode("cp1252")
+    wide = LOG.replace("UTF-8", "UTF-16").encode("utf-16")
+    prefixed = re.sub(r"<(/?)(\w)", r"<\1x:\2", LOG.replace("xmlns=", "xmlns:x=")).replace('value="K0"', 'value="K0" x:note="1"')
+    hidden = LOG.replace("<trace>", '<!-- <trace><event><string key="concept:name" value="no"/></event></trace> --><trace>')
+    names = {"latin": latin, "windows": windows, "wide": wide, "prefixed": prefixed.encode(), "hidden": hidden.encode()}
+    events, bad = X.read_xes(files(spark, [(f"{n}.xes", c) for n, c in names.items()]))
+    assert bad.count() == 0
+    got = {}
+    for r in events.collect():
+        got.setdefault(r.source_path, []).append((r.case_id, r.seq, r.activity, r.amount))
+    for name in names:
+        last = "Zahlung €" if name == "windows" else "Zahlung ü"
+        assert sorted(got[f"{name}.xes"]) == [("K0", 0, "Create Fine", 35.0), ("K0", 1, "Payment", None), ("K0", 2, last, None)]
+
+
+def test_a_bad_member_costs_only_itself(spark):
+    # Archives made up for the test: an encrypted, a broken and a good member.
+    archive = locked(zipped([("secret.xes", LOG), ("cut.xes", LOG[:-9]), ("good.xes", LOG)]))
+    events, bad = X.read_xes_zip(files(spark, [("pack.zip", archive), ("torn.zip", archive[:50])]))
+    assert {(r.source_path, r.member) for r in events.collect()} == {("pack.zip", "good.xes")} and events.count() == 3
+    assert {(r.path, r.member) for r in bad.collect()} == {("pack.zip", "secret.xes"), ("pack.zip", "cut.xes"), ("torn.zip", None)}
+
+
+def test_many_files_pass_in_small_chunks(monkeypatch):
+    monkeypatch.setattr(X, "CHUNK_CHARS", 2000)
+    batch = pd.DataFrame({"path": [f"{i}.xes" for i in range(40)], "content": [LOG.encode()] * 40})
+    chunks = list(X._split_partition(iter([batch, batch])))
+    assert sum(map(len, chunks)) == 160 and max(map(len, chunks)) <= 8
+
+
 def test_fails_without_logs(spark):
     with pytest.raises(FileNotFoundError):
         X.read_xes(files(spark, [("a/notes.txt", b"x")]))

@@ -35,6 +35,17 @@ def ship_package(spark: SparkSession) -> None:
     spark.conf.set(_SHIPPED_KEY, "true")
 
 
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession, size: str = "2m") -> None:
+    """Hands Python workers rows in batches of this size at most, whatever their number; a limit that the session has stays.
+
+    By default a batch is ten thousand rows, which is far too many when each holds a file.
+    """
+    spark.conf.set(_BATCH_BYTES_KEY, spark.conf.get(_BATCH_BYTES_KEY, size))
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
     d = spark.sparkContext.getCheckpointDir()

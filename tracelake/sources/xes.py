@@ -1,21 +1,25 @@
 """XES event logs (IEEE 1849): plain, gzipped or inside ZIP archives, read as Spark tables.
 
 Raw files arrive as rows of ``path, content`` (a landing-folder listing, or
-``spark.read.format("binaryFile")``). A small Python step per file only decompresses it,
-checks that it is well-formed XML and cuts it into ``<trace>`` elements; Spark's own XML
+``spark.read.format("binaryFile")``). A small Python step streams each file through an
+incremental XML parser, which knows its encoding, and passes its traces on one by one; Spark's own XML
 parser (``from_xml``) then turns each trace into typed columns, and the rest is DataFrame
 work. Files are independent, so the Python step parallelises across files; gzip and ZIP
-are not splittable, so one file is one task.
+are not splittable, so one file is one task, but never more than a few traces of it are in memory.
 """
 
 from __future__ import annotations
 
 import gzip
 import io
-import re
+import lzma
 import zipfile
 import zlib
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import IO
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelake.functions import coerce_numeric
+from tracelake.session import bound_batches, pinned, ship_package
 
 # XES attribute element names; each carries ``key`` and ``value`` attributes.
 ATTRIBUTE_TAGS = ["string", "date", "float", "int", "boolean", "id"]
@@ -43,7 +48,10 @@ PIECES_SCHEMA = T.StructType(
     ]
 )
 
-_TRACE_RE = re.compile(r"<trace\b[^>]*/>|<trace\b.*?</trace>", re.DOTALL)
+CHUNK_CHARS = 4_000_000  # trace text handed on at a time
+
+# What damaged, encrypted or unknown content raises when it is opened, unpacked or parsed.
+UNREADABLE = (OSError, EOFError, RuntimeError, ValueError, LookupError, zlib.error, lzma.LZMAError, zipfile.BadZipFile, expat.ExpatError, ElementTree.ParseError)
 
 # Standard attribute keys given their own columns.
 CASE_KEY = "concept:name"
@@ -53,48 +61,70 @@ AMOUNT_KEY = "amount"
 RESOURCE_KEY = "org:resource"
 
 
-def _traces_of(text: str) -> list[str]:
-    return _TRACE_RE.findall(text)
-
-
-def _decode(raw: bytes) -> str:
-    text = raw.decode("utf-8-sig")
-    ElementTree.fromstring(text.encode("utf-8"))
-    return text
-
-
-def split_log_file(path: str, content: bytes) -> list[tuple]:
+def _logs_in(path: str, content: bytes) -> Iterator[tuple[str | None, Callable[[], IO[bytes]]]]:
+    """The XML logs of a file, each with a function that opens it for reading: one, or one for each member of an archive."""
+    if path.endswith(".zip"):
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        for name in archive.namelist():
+            if name.endswith(".xes"):
+                yield name, partial(archive.open, name)
+    elif path.endswith(".gz"):
+        yield None, lambda: gzip.open(io.BytesIO(content))
+    else:
+        yield None, lambda: io.BytesIO(content)
+
+
+def _traces_of(log: IO[bytes]) -> Iterator[str]:
+    """The traces of a log one by one, as XML text without namespaces and comments."""
+    open_elements: list[ElementTree.Element] = []
+    for step, element in ElementTree.iterparse(log, ("start", "end")):
+        if step == "start":
+            open_elements.append(element)
+            continue
+        open_elements.pop()
+        if len(open_elements) == 1:
+            if element.tag.rpartition("}")[2] == "trace":
+                for each in element.iter():
+                    each.tag = each.tag.rpartition("}")[2]
+                    each.attrib = {name: value for name, value in each.attrib.items() if "}" not in name}
+                element.tail = None
+                yield ElementTree.tostring(element, encoding="unicode")
+            open_elements[0].clear()
+
+
+def split_log_file(path: str, content: bytes) -> Iterator[tuple]:
     """One ``(source_path, member, trace_index, trace_xml, error)`` row per trace of one file.
 
-    A file or member that cannot be decompressed or parsed yields a single row with the
-    error and no trace, so it contributes no events.
+    A file or archive member that cannot be decompressed or parsed to its end yields a single row with the
+    error and no trace, so it contributes no events; the other members of its archive are read all the same.
     """
-    out: list[tuple] = []
     try:
-        if path.endswith(".zip"):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                members = [m for m in zf.namelist() if m.endswith(".xes")]
-                for m in members:
-                    try:
-                        text = _decode(zf.read(m))
-                    except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, ElementTree.ParseError) as e:
-                        out.append((path, m, None, None, f"{type(e).__name__}: {e}"))
-                        continue
-                    out += [(path, m, i, t, None) for i, t in enumerate(_traces_of(text))]
-            return out
-        raw = gzip.decompress(content) if path.endswith(".gz") else content
-        text = _decode(raw)
-    except (OSError, EOFError, zlib.error, zipfile.BadZipFile, UnicodeDecodeError, ElementTree.ParseError) as e:
-        return [(path, None, None, None, f"{type(e).__name__}: {e}")]
-    return [(path, None, i, t, None) for i, t in enumerate(_traces_of(text))]
-
-
-def _split_partition(batches):
-    for pdf in batches:
-        rows: list[tuple] = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows += split_log_file(path, bytes(content))
-        yield pd.DataFrame(rows, columns=[f.name for f in PIECES_SCHEMA.fields])
+        for member, open_log in _logs_in(path, content):
+            try:
+                with open_log() as log:
+                    expat.ParserCreate().ParseFile(log)
+            except UNREADABLE as e:
+                yield path, member, None, None, f"{type(e).__name__}: {e}"
+                continue
+            with open_log() as log:
+                for i, trace in enumerate(_traces_of(log)):
+                    yield path, member, i, trace, None
+    except UNREADABLE as e:
+        yield path, None, None, None, f"{type(e).__name__}: {e}"
+
+
+def _split_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = PIECES_SCHEMA.fieldNames()
+    rows, size = [], 0
+    for files in batches:
+        for path, content in zip(files["path"], files["content"]):
+            for row in split_log_file(path, bytes(content)):
+                rows.append(row)
+                size += len(row[3] or "")
+                if size >= CHUNK_CHARS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def xes_files(files: DataFrame, kind: str = "xes") -> DataFrame:
@@ -111,9 +141,8 @@ def xes_files(files: DataFrame, kind: str = "xes") -> DataFrame:
 
 def split_files(files: DataFrame) -> DataFrame:
     """Runs :func:`split_log_file` over every file row, in parallel across files."""
-    from tracelake.session import ship_package
-
     ship_package(files.sparkSession)
+    bound_batches(files.sparkSession)
     return files.select("path", "content").mapInPandas(_split_partition, PIECES_SCHEMA)
 
 
@@ -211,7 +240,7 @@ def read_xes(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     chosen = xes_files(files, "xes")
     if chosen.isEmpty():
         raise FileNotFoundError("no .xes or .xes.gz file among the given files")
-    pieces = split_files(chosen)
+    pieces = pinned(split_files(chosen))
     return flatten_traces(parse_traces(pieces)), unreadable_files(pieces)
 
 
