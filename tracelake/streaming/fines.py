@@ -13,12 +13,12 @@ outputs stay where they are and are simply no longer listed or read.
 * Case labels and activity counts are stateful streaming aggregations (output mode
   ``update``): each task pre-aggregates its rows before the state store, so a case with
   millions of events sends one row per task.
-* Transition times are kept as exact per-pair sums. Each case's last event is keyed
-  state: rows after it only add pairs. A late event may land between two stored events of
-  its case and replace their pair, so a case that receives one is recomputed from its
+* Transition times are kept as exact per-pair sums. A case is kept in spans of time, whose
+  first and last events are keyed state: rows after the last one only add pairs. A late event may land
+  between two stored events and replace their pair, so the span that receives one is recomputed from its
   stored events, before and after the batch, and the difference stored. Stored events are
-  spread over ``EVENT_BUCKETS`` case-hash folders, and a batch reads back only the
-  folders of its late cases (none when it has none).
+  spread over ``EVENT_BUCKETS`` folders, and a batch reads back only the
+  folders of its late spans (none when it has none).
 * Risk scores keep each case's first k events (a bounded prefix) and re-score a case only
   when its prefix changes while it is still open.
 """
@@ -26,10 +26,11 @@ outputs stay where they are and are simply no longer listed or read.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracelake.functions import MICROS_PER_DAY
 from tracelake.operators import log as L
 from tracelake.operators.cases import DEFAULT_RULES, _label_expr
 from tracelake.operators.ordering import TIME_ORDER, order_key
@@ -198,23 +199,38 @@ def current_activity_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
 
 PAIR_KEYS = ["activity", "next_activity"]
 
-# Case-hash folders the stored events of the transition job are spread over.
+# Folders that the stored events of the transition job are spread over, by case and span.
 EVENT_BUCKETS = 64
 
+# A case is kept in spans of this many days; rows without a time form the last one.
+SPAN_DAYS = 30
+UNTIMED_SPAN = 2**31
 
-def _case_bucket(case_id):
-    return F.pmod(F.xxhash64(case_id), F.lit(EVENT_BUCKETS)).cast("int")
 
+def _part_bucket(part):
+    return F.pmod(F.xxhash64(part), F.lit(EVENT_BUCKETS)).cast("int")
 
-def _raw_pair_sums(log: DataFrame) -> DataFrame:
-    pairs = L.directly_follows_pairs(log)
-    return pairs.groupBy("activity", "next_activity").agg(
+
+def _sum_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("micros").alias("n_timed"),
         F.sum(F.col("micros").cast("decimal(38,0)")).alias("micros"),
     )
 
 
+def _raw_pair_sums(log: DataFrame) -> DataFrame:
+    return _sum_pairs(L.directly_follows_pairs(log))
+
+
+def _span_link_sums(ends: DataFrame) -> DataFrame:
+    """Pairs between the last event of each span of a case and the first of its next one."""
+    following = F.lead("first").over(Window.partitionBy("owner").orderBy("span"))
+    links = ends.select("last", following.alias("next")).where("next IS NOT NULL")
+    micros = F.unix_micros("next.ts") - F.unix_micros("last.ts")
+    return _sum_pairs(links.select(F.col("last.activity").alias("activity"), F.col("next.activity").alias("next_activity"), micros.alias("micros")))
+
+
 def _negated(sums: DataFrame) -> DataFrame:
     return sums.select(
         *PAIR_KEYS, (-F.col("n")).alias("n"), (-F.col("n_timed")).alias("n_timed"), (-F.col("micros")).alias("micros")
@@ -224,53 +240,58 @@ def _negated(sums: DataFrame) -> DataFrame:
 def start_transition_times(events: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keeps exact per-pair sums current, late and out-of-order events included.
 
-    Each case's last stored event is kept as keyed state. A case whose new events all come
-    after it only gains pairs: the last event followed by the new events, so the batch
-    reads nothing of its history. Only cases that receive a row at or before their last
-    stored event are recomputed from their stored events, before and after the batch, and
-    the difference stored.
+    A case is kept in parts, one for each span of ``SPAN_DAYS``, with the first and last event of each part as keyed
+    state. New events that all come after the last one of their part only add pairs, so they read nothing stored. A part
+    that receives an earlier row is recomputed from its own stored events, before and after the batch, and the
+    difference stored: a late row reads its neighbours in time, however long its case is. The links from part to part follow from
+    the keyed state alone.
     """
 
     events_dir = f"{out_dir}/events"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = fine_event_log(batch).select("case_id", "activity", "ts", "seq")
+        span = F.coalesce(F.floor(F.unix_micros("ts") / (SPAN_DAYS * MICROS_PER_DAY)), F.lit(UNTIMED_SPAN)).cast("long")
+        rows = fine_event_log(batch).select(F.col("case_id").alias("owner"), span.alias("span"), "activity", "ts", "seq")
+        rows = rows.withColumn("case_id", F.concat_ws(":", "span", "owner"))  # what pairs are formed in
         # Stored as _cb=<bucket>/batch_id=<id>; a replayed batch overwrites only its own folders.
-        rows.withColumn("_cb", _case_bucket(F.col("case_id"))).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+        rows.withColumn("_cb", _part_bucket(F.col("case_id"))).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("_cb", "batch_id").parquet(events_dir)
         stored_new = _read_or_none(spark.read.option("basePath", events_dir), f"{events_dir}/_cb=*/batch_id={batch_id}")
         new = rows.limit(0) if stored_new is None else stored_new.drop("_cb", "batch_id")
         row = F.struct(order_key(TIME_ORDER).alias("k"), "activity", "ts", "seq")
-        per_case = new.groupBy("case_id").agg(F.min(order_key(TIME_ORDER)).alias("_first"), F.max(row).alias("_newest"))
-        last = _latest(spark, f"{out_dir}/last_event", ["case_id"], upto=batch_id - 1) if batch_id > 0 else None
-        if last is None:
-            cases = per_case.withColumn("last", F.lit(None).cast(per_case.schema["_newest"].dataType))
-        else:
-            last = last.select("case_id", F.struct("k", "activity", "ts", "seq").alias("last"))
-            cases = per_case.join(last, "case_id", "left")
-        cases = cases.withColumn("_late", F.coalesce(F.col("_first") <= F.col("last.k"), F.lit(False)))
+        parts = new.groupBy("case_id", "owner", "span").agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
+        ends = _latest(spark, f"{out_dir}/ends", ["case_id"], upto=batch_id - 1) if batch_id > 0 else None
+        if ends is None:
+            ends = parts.limit(0).withColumnsRenamed({"_first": "first", "_last": "last"})
+        parts = parts.join(ends.select("case_id", "first", "last"), "case_id", "left")
+        parts = parts.withColumn("_late", F.coalesce(F.col("_first.k") <= F.col("last.k"), F.lit(False)))
 
         # In order: the previous last event followed by the new events.
-        in_order = cases.where(~F.col("_late"))
-        prev = in_order.where(F.col("last").isNotNull()).select(
-            "case_id", F.col("last.activity").alias("activity"), F.col("last.ts").alias("ts"), F.col("last.seq").alias("seq")
-        )
-        appended = new.join(in_order.select("case_id"), "case_id", "left_semi").unionByName(prev)
-        gained = _raw_pair_sums(appended)
-
-        # Late rows: recompute those cases from their stored events, reading only the
-        # bucket folders that hold them (at most EVENT_BUCKETS values reach the driver).
-        late = cases.where(F.col("_late")).select("case_id")
-        buckets = sorted(r[0] for r in late.select(_case_bucket(F.col("case_id"))).distinct().collect())
-        changes = gained
+        in_order = parts.where(~F.col("_late"))
+        columns = ["case_id", "activity", "ts", "seq"]
+        prev = in_order.where(F.col("last").isNotNull()).select("case_id", "last.activity", "last.ts", "last.seq")
+        appended = new.join(in_order.select("case_id"), "case_id", "left_semi").select(columns).unionByName(prev)
+        changes = _raw_pair_sums(appended)
+
+        # Late rows: recompute those parts from their stored events, reading only the
+        # folders that hold them (at most EVENT_BUCKETS values reach the driver).
+        late = parts.where(F.col("_late")).select("case_id")
+        buckets = sorted(r[0] for r in late.select(_part_bucket(F.col("case_id"))).distinct().collect())
         if buckets:
             paths = [f"{events_dir}/_cb={b}" for b in buckets]
             stored = spark.read.option("basePath", events_dir).parquet(*paths).join(late, "case_id", "left_semi")
-            before = _raw_pair_sums(stored.where(F.col("batch_id") < batch_id).drop("_cb", "batch_id"))
-            after = _raw_pair_sums(stored.where(F.col("batch_id") <= batch_id).drop("_cb", "batch_id"))
-            changes = gained.unionByName(after).unionByName(_negated(before))
+            before = _raw_pair_sums(stored.where(F.col("batch_id") < batch_id).select(columns))
+            after = _raw_pair_sums(stored.where(F.col("batch_id") <= batch_id).select(columns))
+            changes = changes.unionByName(after).unionByName(_negated(before))
+
+        now = parts.select("case_id", "owner", "span", F.least("first", "_first").alias("first"), F.greatest("last", "_last").alias("last"))
+        write_batch(now, f"{out_dir}/ends", batch_id, latest_per_key(["case_id"]))
+        now = spark.read.schema(now.schema).parquet(batch_path(f"{out_dir}/ends", batch_id))
+        known = ends.select(now.columns).join(now.select("owner").distinct(), "owner", "left_semi")
+        linked = known.join(now.select("case_id"), "case_id", "left_anti").unionByName(now)
+        changes = changes.unionByName(_span_link_sums(linked)).unionByName(_negated(_span_link_sums(known)))
 
         delta = (
             changes.groupBy(*PAIR_KEYS)
@@ -278,15 +299,6 @@ def start_transition_times(events: DataFrame, out_dir: str, checkpoint: str, **k
             .where((F.col("n") != 0) | (F.col("n_timed") != 0) | (F.col("micros") != 0))
         )
         write_batch(delta, f"{out_dir}/pair_deltas", batch_id, sum_per_key(PAIR_KEYS))
-        newest = F.when(F.col("last").isNull() | (F.col("_newest.k") > F.col("last.k")), F.col("_newest")).otherwise(
-            F.col("last")
-        )
-        write_batch(
-            cases.select("case_id", newest.alias("last")).select("case_id", "last.*"),
-            f"{out_dir}/last_event",
-            batch_id,
-            latest_per_key(["case_id"]),
-        )
 
     return _start(events, sink, checkpoint, **kw)
 
