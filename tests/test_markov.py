@@ -3,6 +3,9 @@ rules, and successors are drawn with their share of the counts."""
 
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
 from tracelake.operators import markov as MK
 
 # Successor counts; a null successor is the end of the case.
@@ -20,7 +23,13 @@ def _chain(spark):
     return spark.createDataFrame(CHAIN, "activity string, next_activity string, n bigint")
 
 
-def test_walks_follow_the_chain_and_stop_by_the_rules(spark):
+@pytest.fixture(params=[MK.MAX_CHAIN_PAIRS, 0], ids=["map", "joins"])
+def both_ways(request, monkeypatch):
+    """Runs a test with the chain sent to every task, and again with the chain joined at each step."""
+    monkeypatch.setattr(MK, "MAX_CHAIN_PAIRS", request.param)
+
+
+def test_walks_follow_the_chain_and_stop_by_the_rules(spark, both_ways):
     traces = MK.generate_traces(spark, _chain(spark), n=3000, start="Create Fine", max_length=6, seed=7).collect()
     succ = {}
     for a, b, _n in CHAIN:
@@ -40,7 +49,7 @@ def test_walks_follow_the_chain_and_stop_by_the_rules(spark):
             assert last not in succ or None in succ[last]
 
 
-def test_draws_follow_the_counts(spark):
+def test_draws_follow_the_counts(spark, both_ways):
     n = 20000
     traces = MK.generate_traces(spark, _chain(spark), n=n, max_length=2, seed=3)
     second = {r["a"]: r["c"] for r in traces.selectExpr("activities[1] as a").groupBy("a").count().withColumnRenamed("count", "c").collect()}
@@ -64,7 +73,7 @@ def test_generation_is_reproducible_and_partition_free(spark):
     assert sorted(map(tuple, a)) != sorted(map(tuple, c))
 
 
-def test_edge_starts(spark):
+def test_edge_starts(spark, both_ways):
     empty = spark.createDataFrame([], "activity string, next_activity string, n bigint")
     got = MK.generate_traces(spark, empty, n=3, start="Create Fine").collect()
     assert [r["activities"] for r in got] == [["Create Fine"]] * 3
@@ -74,6 +83,16 @@ def test_edge_starts(spark):
     assert all(r["activities"] == ["Appeal"] for r in unknown)
 
 
+def test_a_chain_of_very_many_pairs(spark):
+    # Made up for the test: one activity with 150,000 successors, from which every walk goes on to the end.
+    i = F.col("id")
+    wide = spark.range(150_000).select(F.lit("Create Fine").alias("activity"), F.concat(F.lit("a"), i).alias("next_activity"), (i % 3 + 1).alias("n"))
+    ends = wide.select(F.col("next_activity").alias("activity"), F.lit(None).cast("string").alias("next_activity"), F.lit(1).cast("long").alias("n"))
+    traces = [r.activities for r in MK.generate_traces(spark, wide.union(ends), n=2000, max_length=4).collect()]
+    assert len(traces) == 2000 and {len(t) for t in traces} == {2}
+    assert len({t[1] for t in traces}) > 1900
+
+
 def test_synthetic_log_positions(spark):
     traces = spark.createDataFrame(
         [("SYNTH_1", ["a", "b", "a"]), ("SYNTH_2", ["c"])], "case_id string, activities array<string>"

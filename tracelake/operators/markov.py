@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tracelake.functions import synthetic_case_id
 from tracelake.operators.cases import completed_cases
 from tracelake.operators.ordering import DEFAULT_HOT_CASE_ROWS, SOURCE_ORDER, sequence_events
+from tracelake.session import pinned
 
-# Largest chain (activity pairs) handed to every generating task.
+# Equal shares of probability in which the successors of an activity are looked up.
+SHARES = 64
+# Largest chain (activity pairs) that is sent to every task; beyond it, walks are joined with the chain step by step.
 MAX_CHAIN_PAIRS = 100_000
 
 
@@ -36,41 +39,33 @@ def markov_transitions(log: DataFrame, cases: DataFrame, hot_case_rows: int = DE
 def chain_map(chain: DataFrame) -> DataFrame:
     """The chain as one row holding a map: activity -> successors with cumulative counts.
 
-    Successors are ordered by name with the end (a null successor) last. The map is built by
-    Spark and is at most ``MAX_CHAIN_PAIRS`` entries; a larger chain fails the query rather
-    than being shipped to every task.
+    Successors are ordered by name with the end (a null successor) last.
     """
     w = Window.partitionBy("activity").orderBy(F.col("next_activity").asc_nulls_last())
     cum = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     per_act = chain.select("activity", "next_activity", cum.cast("bigint").alias("cum")).groupBy("activity").agg(
         F.sort_array(F.collect_list(F.struct(F.col("cum"), F.col("next_activity").alias("next")))).alias("succ")
     )
-    too_big = F.sum(F.size("succ")) > F.lit(MAX_CHAIN_PAIRS)
-    return per_act.agg(
-        F.when(too_big, F.raise_error(F.lit(f"successor chain has more than {MAX_CHAIN_PAIRS} pairs")))
-        .otherwise(F.map_from_entries(F.collect_list(F.struct("activity", "succ"))))
-        .alias("chain")
-    )
+    return per_act.agg(F.map_from_entries(F.collect_list(F.struct("activity", "succ"))).alias("chain"))
 
 
-def generate_traces(
-    spark: SparkSession,
-    chain: DataFrame,
-    n: int = 1000,
-    start: str = "Create Fine",
-    max_length: int = 20,
-    seed: int = 42,
-) -> DataFrame:
-    """``n`` random walks on the chain, as ``(case_id, activities)``.
+def successor_shares(chain: DataFrame) -> DataFrame:
+    """The chain as a look-up table: ``activity, share, low, high, next``.
 
-    A walk starts at ``start`` and stops on drawing the end, at an activity without
-    successors, or at ``max_length`` activities. Walks are generated in parallel from
-    ``spark.range``; each step draws an integer from a hash of (seed, walk, step) and
-    takes the first successor whose cumulative count exceeds it, so every successor is
-    chosen with exactly its share of the counts. The chain reaches the walks as a scalar
-    subquery: computed once, then read by every task as one map value.
+    The successors of an activity, the end included, lie side by side on the line from 0 to 1, each as long as its
+    probability. The line is cut into ``SHARES`` pieces, with a row for every successor that reaches into a piece, so that
+    a draw finds its successor by activity and piece among few, and walks that are all at one activity spread out.
     """
-    walks = spark.range(n).select(F.col("id").alias("i"), chain_map(chain).scalar().alias("_chain"))
+    so_far = Window.partitionBy("activity").orderBy(F.col("next_activity").asc_nulls_last())
+    high, total = F.sum("n").over(so_far), F.sum("n").over(Window.partitionBy("activity"))
+    line = chain.select("activity", F.col("next_activity").alias("next"), ((high - F.col("n")) / total).alias("low"), (high / total).alias("high"))
+    pieces = F.sequence(F.floor(F.col("low") * SHARES), F.least(F.floor(F.col("high") * SHARES), F.lit(SHARES - 1)))
+    return line.select("activity", F.explode(pieces).alias("share"), "low", "high", "next")
+
+
+def _walk_with_map(chain: DataFrame, walks: DataFrame, start: str, max_length: int, seed: int) -> DataFrame:
+    """Takes all steps of a walk at once, with the whole chain at hand as one map value."""
+    walks = walks.select("i", chain_map(chain).scalar().alias("_chain"))
     chain_col = F.col("_chain")
 
     def step(acc, k):
@@ -93,7 +88,40 @@ def generate_traces(
     init = F.struct(F.array(F.lit(start)).alias("acts"), F.lit(False).alias("done"))
     steps = F.sequence(F.lit(2), F.lit(max_length)) if max_length >= 2 else F.array().cast("array<int>")
     walked = F.aggregate(steps, init, step).getField("acts")
-    return walks.select(synthetic_case_id(F.col("i")).alias("case_id"), walked.alias("activities"))
+    return walks.select("i", walked.alias("activities"))
+
+
+def _walk_with_joins(chain: DataFrame, walks: DataFrame, start: str, max_length: int, seed: int) -> DataFrame:
+    """Takes each step of all walks together, in a join with the chain."""
+    steps = pinned(successor_shares(chain))
+    walks = walks.select("i", F.array(F.lit(start)).alias("activities"), F.lit(start).alias("at"))
+    for k in range(2, max_length + 1):
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("walk"), "i", F.lit(k)), 11) / F.lit(float(1 << 53))
+        drawn = walks.withColumn("draw", draw).withColumn("piece", F.floor(F.col("draw") * SHARES))
+        found = drawn.join(steps, F.expr("at = activity AND piece = share AND draw >= low AND draw < high"), "left")
+        walked = F.when(F.col("next").isNull(), F.col("activities")).otherwise(F.array_append("activities", F.col("next")))
+        walks = found.select("i", walked.alias("activities"), F.col("next").alias("at"))
+    return walks.select("i", "activities")
+
+
+def generate_traces(
+    spark: SparkSession,
+    chain: DataFrame,
+    n: int = 1000,
+    start: str = "Create Fine",
+    max_length: int = 20,
+    seed: int = 42,
+) -> DataFrame:
+    """``n`` random walks on the chain, as ``(case_id, activities)``.
+
+    A walk starts at ``start`` and stops on drawing the end, at an activity without
+    successors, or at ``max_length`` activities. Draws depend on seed, walk and step alone. A chain of up to
+    ``MAX_CHAIN_PAIRS`` pairs is sent to every task; a larger one is joined with the walks at each step.
+    """
+    chain = pinned(chain)
+    walk = _walk_with_map if chain.count() <= MAX_CHAIN_PAIRS else _walk_with_joins
+    walks = walk(chain, spark.range(n).select(F.col("id").alias("i")), start, max_length, seed)
+    return walks.select(synthetic_case_id(F.col("i")).alias("case_id"), "activities")
 
 
 def synthetic_log(traces: DataFrame) -> DataFrame:
