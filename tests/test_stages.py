@@ -1,9 +1,13 @@
 """The batch run: every table stored, and a stopped run resumes at the stage that failed."""
 
+import os
+
 import pytest
 
 from tracelake.models import explain as EX
+from tracelake.plans import fines
 from tracelake.plans import stages as ST
+from tracelake.session import output_dir
 from tracelake.sources.tables import read_fine_log
 
 
@@ -46,3 +50,29 @@ def test_resumes_at_the_stopped_stage(spark, sf0001, scratch, monkeypatch):
     assert changed["events"] == fewer.count() < out["events"]
     third = _markers(spark, run_dir)
     assert all(third[stage] > second[stage] for stage in ST.STAGES)
+
+
+def test_stages_share_a_run_and_go_on_in_a_new_session(spark, sf0001):
+    """Each stage finds what the earlier ones stored, under the folder given for checkpoints, not this session's part of it."""
+    assert os.path.basename(spark.sparkContext.getCheckpointDir()) not in output_dir(spark, "x")
+    feats = ST.feature_stage(spark, sf0001)
+    assert sorted(map(str, feats.collect())) == sorted(map(str, fines.forest_features(spark, sf0001).collect()))
+    run_dir = os.path.dirname(feats.inputFiles()[0].removeprefix("file://")).removesuffix("/forest_features")
+    first = _markers(spark, run_dir)
+    assert set(first) == {"prepare", "features"}
+    checks = {r.check: r.n_rows for r in spark.read.parquet(f"{run_dir}/validation").collect()}
+    assert checks == {r.check: r.n_rows for r in fines.validate_event_log(spark, sf0001).collect()}
+
+    other = spark.newSession()
+    rows = {r.model: (r.n_train, r.n_test) for r in ST.train_stage(other, sf0001).collect()}
+    n = feats.count()
+    assert rows["forest"] == (n - -(-n // 5), -(-n // 5))
+    m = spark.read.parquet(f"{run_dir}/lstm_sequences").count()
+    assert rows["lstm"] == (m * 4 // 5, m - m * 4 // 5)
+    second = _markers(spark, run_dir)
+    assert set(second) == {"prepare", "features", "train"} and all(second[s] == first[s] for s in first)
+
+    summary = ST.explain_stage(other, sf0001).orderBy("rank").collect()
+    assert [r["rank"] for r in summary] == list(range(1, len(summary) + 1))
+    assert all(a.mean_abs_shap >= b.mean_abs_shap for a, b in zip(summary, summary[1:]))
+    assert _markers(spark, run_dir)["train"] == second["train"]

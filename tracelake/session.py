@@ -75,13 +75,16 @@ OUTPUT_DIR_KEY = "tracelake.output.dir"
 def output_dir(spark: SparkSession, name: str) -> str:
     """Where a job stores its tables: ``tracelake.output.dir`` if set, else under the checkpoint folder.
 
+    Spark gives every session a checkpoint folder of its own inside the one it was told to use. Tables go beside it, so
+    that a later session with the same settings finds them.
+
     Only a single-machine session (``local`` master) with neither setting falls back to a
     fresh local scratch folder; on a cluster, where executors could not see such a folder,
     a missing setting is an error.
     """
     base = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not base:
-        ck = checkpoint_dir(spark)
+        ck = spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname((checkpoint_dir(spark) or "").rstrip("/"))
         if ck:
             base = f"{ck.rstrip('/')}/tracelake-output"
         elif spark.sparkContext.master.startswith("local"):
