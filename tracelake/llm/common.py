@@ -57,17 +57,19 @@ def tokenizer_bytes(path: str | None, file_name: str) -> bytes:
 class Memo(dict):
     """A dictionary that computes missing values, and starts afresh when it grows beyond ``limit``.
 
-    Keys longer than ``longest`` are computed each time, so the memory it takes is bounded.
+    With ``keep`` the values of the former round stay within reach, so that what is used often is not computed again. Keys longer
+    than ``longest`` are computed each time, so the memory it takes is bounded.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000, longest: int = 64):
+    def __init__(self, compute: Callable, limit: int = 400_000, longest: int = 64, keep: bool = False):
         super().__init__()
-        self.compute, self.limit, self.longest = compute, limit, longest
+        self.compute, self.limit, self.longest, self.keep, self.former = compute, limit, longest, keep, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.former[key] if key in self.former else self.compute(key)
         if len(key) <= self.longest:
             if len(self) >= self.limit:
+                self.former = dict(self) if self.keep else {}
                 self.clear()
             self[key] = value
         return value

@@ -9,7 +9,7 @@ before the merges that made them. A sequence in which all neighbours are compati
 one that merging would have produced.
 
 No piece holds white space after another character, so words are encoded one by one and their
-results reused.
+results reused. So are the marks after a word, where no piece joins them to a letter.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from tracelake.llm.common import Memo, prepare_workers, tokenizer_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a blank inside pieces
+LETTERS = "a-zA-ZÀ-ɏ"
+MARKS = ".,;:!?%&)\"'-@"  # often follow a word
 RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -50,18 +52,23 @@ class PieceCodec:
             raise ValueError("a piece spans white space: words cannot be encoded one by one")
         self.matches = ahocorasick.Automaton()
         for p in self.ids:
-            self.matches.add_word(p, p)
+            if len(p) > 1:
+                self.matches.add_word(p, (len(p) - 1, p))
         self.matches.make_automaton()
         # The line feed is a word of its own where no piece holds it.
         apart = "" if any("\n" in p for p in self.ids) else "\n"
-        self.words = re.compile(f"{apart}| +[^ {apart}]*|[^ {apart}]+" if apart else " +[^ ]*|[^ ]+")
+        word = f"{apart}| +[^ {apart}]*|[^ {apart}]+" if apart else " +[^ ]*|[^ ]+"
+        # Nor can a mark that no piece holds right after a letter merge with the word before it: "word," is two words.
+        joined = set(re.findall(f"(?<=[{LETTERS}]).", "\n".join(self.ids)))
+        marks = "".join(re.escape(c) for c in MARKS if c not in joined)
+        self.words = re.compile(f" *[{LETTERS}]++(?=[{marks}])|{word}" if marks else word)
         self.last_merge = lru_cache(None)(self._last_merge)
         self.compatible = lru_cache(1 << 16)(self._compatible)
         self.shorter = lru_cache(1 << 16)(self._shorter)
-        self.encoded = Memo(lambda word: " ".join(map(str, self.encode_word(word))), limit=150_000)
+        self.encoded = Memo(lambda word: " ".join(map(str, self.encode_word(word))), limit=300_000, keep=True)
         self.decoded = Memo(self.decode_part, limit=50_000, longest=400)
         self.text_of = {i: p.replace(SPACE, " ") for p, i in self.ids.items()}
-        self.plain = {str(i): p.replace(SPACE, " ") for p, i in self.ids.items()}
+        self.plain = {str(i): p.replace(SPACE, " ") for p, i in self.ids.items()} | {str(i): chr(b) for i, b in self.bytes_of.items() if b < 128}
 
     def merge(self, text: str, down_to: int = 1) -> list[str]:
         """Merges neighbouring characters, the best-scored piece first and the leftmost of equals."""
@@ -105,8 +112,8 @@ class PieceCodec:
         if whole is not None and self.compatible("", word):
             return [whole]
         longest = list(word)
-        for end, piece in self.matches.iter(word):  # of pieces with the same start the longest comes last
-            longest[end + 1 - len(piece)] = piece
+        for end, (back, piece) in self.matches.iter(word):  # of pieces with the same start the longest comes last
+            longest[end - back] = piece
         compatible, shorter = self.compatible, self.shorter
         taken, at, failed, last, piece = [], 0, 0, "", longest[0]
         while True:
@@ -159,7 +166,13 @@ class PieceCodec:
         return np.fromstring(" ".join([*self.encode_parts(text), str(self.end_id)]), np.int32, sep=" ")
 
     def decode_parts(self, parts: list[str]) -> str:
-        return "".join(map(self.decoded.__getitem__, parts)).removeprefix(" ")
+        """The text of :meth:`encode_parts`, by whole pieces where it holds no bytes of longer characters."""
+        if not parts:
+            return ""
+        try:
+            return "".join(map(self.plain.__getitem__, " ".join(parts).split(" "))).removeprefix(" ")
+        except KeyError:
+            return "".join(map(self.decoded.__getitem__, parts)).removeprefix(" ")
 
     def decode_array(self, ids: np.ndarray) -> str:
         """The text of an id array, by whole pieces where it holds no bytes but the end id."""
