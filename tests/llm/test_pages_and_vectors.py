@@ -14,6 +14,26 @@ def test_article_and_marked_blocks():
     assert main_text.blocks(None) == ([], [])
 
 
+def test_what_encloses_an_article_does_not_silence_it():
+    article = lambda page: main_text.blocks(page)[0]
+    assert article("<form><input name=q><article>Story</article><button>Go</button></form>") == ["Story"]
+    assert article('<div class="page with-sidebar"><p>Menu</p><article>Story</article></div>') == ["Story"]
+    assert article('<article><p class="search-results">Found</p><p class="ad">Buy</p><div class="share">Tell</div></article>') == ["Found"]
+    assert article("<nav><a>Home</a><main><h1>Title</h1><p>Story</p></main>") == ["Title", "Story"]
+    # Teasers and readers' comments are no articles, nor is what a wrapper holds beside the article of the page.
+    assert article("<div class=comments><article>me</article></div><aside><article>next</article></aside><p>Story</p>") == []
+    assert article("<div class=sidebar><article>next</article></div><article>Story</article>") == ["Story"]
+
+
+def test_pages_of_odd_tables(spark):
+    rows = [(1, "http://h.org/1", "<article>A</article>", "old", "k"), (1, "http://h.org/1", "<article>A</article>", "old", "k"), (None, None, "", None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, kinds string")
+    got = main_text.extract_main_text(pages)
+    assert sorted(got.columns) == ["kinds", "page_id", "text", "url"]
+    assert sorted(((r.page_id, r.text) for r in got.collect()), key=str) == [(1, "A"), (1, "A"), (None, "")]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_repeated_runs_of_a_host_go(spark):
     rows = [(i, f"http://h{i % 2}.org/{i}", f"<div>Home News Sport Travel About Contact</div><div>Story{i} number{i}</div>") for i in range(6)]
     rows += [(7, None, None), (8, "nowhere", "<p>Home News Sport Travel About Contact</p>")]

@@ -38,6 +38,13 @@ MARKS = {
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
+#: Those of them, and of the elements above, inside which an article element is a teaser or a reader's comment, never the article.
+NEVER_ARTICLE = {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "comment", "comments", "disqus", "promo", "related", "replies", "sponsor", "sponsored",
+} | ASIDE - {"form", "nav"}
+#: Elements of running text. Inside an article their class names tell of their topic or style, so only the marks above count.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li"}
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -49,16 +56,19 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORD = re.compile(r"[a-z]+")
 
 
-def _is_marked(attributes: str) -> bool:
-    return any(not MARKS.isdisjoint(_WORD.findall("".join(m).lower())) for m in _NAMES.findall(attributes))
+def _marks(attributes: str) -> set[str]:
+    return {w for m in _NAMES.findall(attributes) for w in _WORD.findall("".join(m).lower())} & MARKS
 
 
 def marked_blocks(page: str | None) -> list[tuple[str, str]]:
-    """The blocks of a page in order, each with what its markup says: ``a`` for article, ``x`` for something else, ``o`` if that is open."""
+    """The blocks of a page in order, each with what its markup says: ``a`` for article, ``x`` for something else, ``o`` if that is open.
+
+    A form, a marked wrapper or a menu that is never closed may enclose the article. If a page has no other, an article element inside one counts.
+    """
     found: list[tuple[str, str]] = []
     inside: list[tuple[str, str]] = []  # open elements and the kind of the text around them
     text: list[str] = []
-    kind = "o"
+    kind = "o"  # or w for text in a wrapper that may hold the article, and r for an article element in one
 
     def finish() -> None:
         if text:
@@ -88,16 +98,20 @@ def marked_blocks(page: str | None) -> list[tuple[str, str]]:
                 kind = inside.pop()[1]
             continue
         before = kind
-        marked = "=" in m["attributes"] and name not in ("html", "body") and _is_marked(m["attributes"])
-        if kind != "x" and (name in ASIDE or marked or name == "header" and kind == "o"):
+        marks = _marks(m["attributes"]) if "=" in m["attributes"] and name not in ("html", "body") else set()
+        never = name in NEVER_ARTICLE or not marks.isdisjoint(NEVER_ARTICLE)
+        if name in PROSE and kind in "ar" and not never:
+            marks = set()
+        if kind != "x" and (never or kind != "w" and (name in ASIDE or marks or name == "header" and kind == "o")):
             finish()
-            kind = "x"
-        elif name in ARTICLE and kind != "x":
-            kind = "a"
+            kind = "x" if never or kind in "ar" else "w"
+        elif name in ARTICLE and kind != "x" and not marks:
+            kind = "r" if kind in "wr" else "a"
         inside.append((name, before))
     text.append(page[at:])
     finish()
-    return found
+    said = {"w": "x", "r": "x" if any(k == "a" for k, _ in found) else "a"}
+    return [(said.get(k, k), block) for k, block in found]
 
 
 def blocks(page: str | None) -> tuple[list[str], list[str]]:
