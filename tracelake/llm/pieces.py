@@ -36,7 +36,7 @@ RESULT = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 class PieceCodec:
     """Encodes text to piece ids and back, for models that only escape white space and add one blank in front."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, cached_words: int = 150_000, keep: bool = False):
         import ahocorasick
         import sentencepiece
 
@@ -65,7 +65,7 @@ class PieceCodec:
         self.last_merge = lru_cache(None)(self._last_merge)
         self.compatible = lru_cache(1 << 16)(self._compatible)
         self.shorter = lru_cache(1 << 16)(self._shorter)
-        self.encoded = Memo(lambda word: " ".join(map(str, self.encode_word(word))), limit=300_000, keep=True)
+        self.encoded = Memo(lambda word: " ".join(map(str, self.encode_word(word))), limit=cached_words, keep=keep)
         self.decoded = Memo(self.decode_part, limit=50_000, longest=400)
         self.text_of = {i: p.replace(SPACE, " ") for p, i in self.ids.items()}
         self.plain = {str(i): p.replace(SPACE, " ") for p, i in self.ids.items()} | {str(i): chr(b) for i, b in self.bytes_of.items() if b < 128}
@@ -191,11 +191,11 @@ class PieceCodec:
 _codecs: dict[str, PieceCodec] = {}
 
 
-def _codec(model: bytes) -> PieceCodec:
-    """One codec for each model and Python process."""
-    key = hashlib.sha256(model).hexdigest()
+def _codec(model: bytes, **cache) -> PieceCodec:
+    """One codec for each model, cache size and Python process. It outlives its task, so a job of many steps should keep it small."""
+    key = f"{hashlib.sha256(model).hexdigest()} {cache}"
     if key not in _codecs:
-        _codecs[key] = PieceCodec(model)
+        _codecs[key] = PieceCodec(model, **cache)
     return _codecs[key]
 
 
@@ -258,7 +258,7 @@ def encoding_digests(spark: SparkSession, text: Column, model: str | None = None
 
     @F.pandas_udf(RESULT)
     def digests(texts: pd.Series) -> pd.DataFrame:
-        codec = _codec(data.value)
+        codec = _codec(data.value, cached_words=300_000, keep=True)
         end = str(codec.end_id)
         rows = []
         for t in texts:
