@@ -117,3 +117,20 @@ def test_log_fitness_of_sequence_net(spark, sequence_net):
     assert row["log_fitness"] == pytest.approx(float(Fraction(4, 5)))
     assert row["perc_fit_traces"] == pytest.approx(25.0)
     assert row["n_cases"] == 4
+
+
+@pytest.mark.parametrize("hot_case_rows", [CF.DEFAULT_HOT_CASE_ROWS, 60])
+def test_both_ways_of_replay_agree(spark, sf0001, monkeypatch, hot_case_rows):
+    log = read_fine_log(spark, sf0001)
+    nets = [read_named(spark, sf0001, f"net_{t}") for t in ("places", "transitions", "arcs")]
+    together = sorted(CF.token_replay(log, *nets, hot_case_rows=hot_case_rows).collect())
+    monkeypatch.setattr(CF, "MAX_PLACE_COLUMNS", 0)
+    assert together == sorted(CF.token_replay(log, *nets, hot_case_rows=hot_case_rows).collect())
+
+
+def test_events_move_once_however_many_places(spark, sequence_net):
+    """The plan exchanges the events by case and nothing after that."""
+    out = CF.token_replay(_log(spark, {"abc": "abc", "ac": "ac"}), *sequence_net)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(case_id") == 1
+    assert plan.count("Sort [") == 1
