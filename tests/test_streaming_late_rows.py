@@ -72,3 +72,17 @@ def test_a_late_row_reads_only_its_span(spark, scratch, monkeypatch):
     got = {(r.activity, r.next_activity): r.n for r in ST.current_transition_times(spark, f"{scratch}/out").collect()}
     everything = spark.createDataFrame([r for rows in files for r in rows], SCHEMA)
     assert got == {(r.activity, r.next_activity): r.n for r in L.transition_times(fine_event_log(everything)).collect()}
+
+
+def test_a_batch_reads_the_stored_state_once(spark, scratch, monkeypatch):
+    """The state of the cases at hand and the changed parts are fixed before the steps that share them."""
+    pins = []
+    monkeypatch.setattr(ST, "pinned", lambda df, pin=ST.pinned: pins.append(set(df.columns)) or pin(df))
+    landing = f"{scratch}/landing"
+    for i, rows in enumerate(BATCHES[:2]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/part={i}")
+    schema = spark.read.parquet(f"{landing}/part=0").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landing)
+    ST.start_transition_times(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    # Per batch the state and the parts; the second has a late row, so it also reads back that row's events.
+    assert len(pins) == 5 and sum("_late" in p for p in pins) == 2
