@@ -48,3 +48,12 @@ def test_equals_token_game(spark, data_root, folder, sizes):
     got = D.replay_deviations(log, *nets, **sizes).collect()
     assert len(got) == len({tuple(r) for r in got})
     assert {tuple(r) for r in got} == play(log.collect(), *(n.collect() for n in nets))
+
+
+def test_small_nets_exchange_each_event_once(spark, sf0001, capsys):
+    """The events are dealt to their cases while they are narrow, not once more for the places that they touch."""
+    nets = [read_named(spark, sf0001, t) for t in ("net_places", "net_transitions", "net_arcs")]
+    D.replay_deviations(read_fine_log(spark, sf0001), *nets).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(case_id") == 1
+    assert "Join" not in plan

@@ -54,6 +54,22 @@ def _empty_trace(places: DataFrame) -> DataFrame:
     )
 
 
+def by_activity(rows: list, code: dict[str, int], amount) -> Column:
+    """What an event adds, by the code of its activity in ``_act``: ``amount`` summed over the flows of that activity."""
+    per_code: dict[int, int] = {}
+    for r in rows:
+        per_code[code[r["activity"]]] = per_code.get(code[r["activity"]], 0) + amount(r)
+    total = F.lit(0)
+    for n in sorted({n for n in per_code.values() if n}):
+        total = F.when(F.col("_act").isin([c for c, m in per_code.items() if m == n]), F.lit(n)).otherwise(total)
+    return total
+
+
+def activity_code(activities: list[str]) -> Column:
+    """The place of an event's activity in the list, from 1; 0 if it is not there."""
+    return F.coalesce(F.array_position(F.lit(activities), F.col("activity")), F.lit(0)).cast("short")
+
+
 def _touched_in_columns(log: DataFrame, places: list, flows: list, labels: list, hot_case_rows: int) -> DataFrame:
     """One row per (net, case) with what the events of the case add to the counts of an empty trace."""
     activities = sorted({r["activity"] for r in labels})
@@ -63,14 +79,7 @@ def _touched_in_columns(log: DataFrame, places: list, flows: list, labels: list,
     touched = sorted({(r["net_id"], r["place_id"]) for r in flows})
 
     def moved(rows: list, amount) -> Column:
-        """What an event adds, by its activity: ``amount`` summed over the flows of that activity."""
-        per_code: dict[int, int] = {}
-        for r in rows:
-            per_code[code[r["activity"]]] = per_code.get(code[r["activity"]], 0) + amount(r)
-        total = F.lit(0)
-        for n in sorted({n for n in per_code.values() if n}):
-            total = F.when(F.col("_act").isin([c for c, m in per_code.items() if m == n]), F.lit(n)).otherwise(total)
-        return total
+        return by_activity(rows, code, amount)
 
     of_place = [[r for r in flows if (r["net_id"], r["place_id"]) == p] for p in touched]
     change = [moved(rows, lambda r: r["n_out"] - r["n_in"]) for rows in of_place]
@@ -92,8 +101,7 @@ def _touched_in_columns(log: DataFrame, places: list, flows: list, labels: list,
             *[F.min(F.col(low) - g).alias(low) for low, g in zip(lows, given)], *[F.sum(c).alias(name) for name, c in sums.items()]
         )
 
-    act = F.coalesce(F.array_position(F.lit(activities), F.col("activity")), F.lit(0)).cast("short").alias("_act")
-    cold, hot_rows, _n_hot, n_hot_rows = split_hot(log.select("case_id", act, "ts", "seq"), hot_case_rows)
+    cold, hot_rows, _n_hot, n_hot_rows = split_hot(log.select("case_id", activity_code(activities).alias("_act"), "ts", "seq"), hot_case_rows)
     cases = replayed(cold, ["case_id"])
     if hot_rows is not None:
         # Chain segments in order: a segment's dips count from the balance its predecessors left.
@@ -134,6 +142,15 @@ def _few_rows(df: DataFrame) -> list | None:
     return rows if len(rows) <= MAX_PLACE_COLUMNS else None
 
 
+def small_nets(places: DataFrame, transitions: DataFrame) -> tuple[list, list] | None:
+    """The places and labels of nets that can be replayed with a column for each place; None for others."""
+    listed = _few_rows(places.select("net_id", "place_id", "initial_tokens", "final_tokens"))
+    labels = _few_rows(transitions.where("activity IS NOT NULL AND net_id IS NOT NULL").select("net_id", "activity").distinct())
+    # Places that are listed twice or start below zero are left to the general way.
+    plain = listed and labels and len({r[:2] for r in listed}) == len(listed) and all((r["initial_tokens"] or 0) >= 0 for r in listed)
+    return (listed, labels) if plain and any(r["net_id"] is not None for r in listed) else None
+
+
 def token_replay(
     log: DataFrame,
     places: DataFrame,
@@ -146,11 +163,9 @@ def token_replay(
     Activities labelling no transition of a net are skipped there and counted in
     ``n_unknown``. ``is_fit`` means no token was missing or left over.
     """
-    listed = _few_rows(places.select("net_id", "place_id", "initial_tokens", "final_tokens"))
-    labels = _few_rows(transitions.where("activity IS NOT NULL AND net_id IS NOT NULL").select("net_id", "activity").distinct())
-    # Places that are listed twice or start below zero are left to the general way.
-    plain = listed and labels and len({r[:2] for r in listed}) == len(listed) and all((r["initial_tokens"] or 0) >= 0 for r in listed)
-    if plain and any(r["net_id"] is not None for r in listed):
+    small = small_nets(places, transitions)
+    if small:
+        listed, labels = small
         full = _touched_in_columns(log, listed, net_flows(places, transitions, arcs).collect(), labels, hot_case_rows)
     else:
         full = _touched_by_place(log, places, transitions, arcs, hot_case_rows)

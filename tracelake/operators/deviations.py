@@ -3,17 +3,22 @@
 Replay gives a missing token whenever an event needs it, so an event lacks one exactly when the balance of an input place falls
 below zero and below every earlier balance. That is a running minimum along the case. A
 long case is cut into segments by position; each takes over the balance and the lowest point of those before it.
+
+Small nets are replayed together, with a column for each place, so an event is exchanged and sorted once. Huge cases and
+large nets take a row for each event and place it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.operators.conformance import MAX_BROADCAST_ARCS, net_flows
-from tracelake.operators.ordering import DEFAULT_HOT_CASE_ROWS, TIME_ORDER, sequence_events
+from tracelake.operators.conformance import MAX_BROADCAST_ARCS, activity_code, by_activity, net_flows, small_nets
+from tracelake.operators.ordering import DEFAULT_HOT_CASE_ROWS, TIME_ORDER, order_columns, sequence_events, split_hot
 from tracelake.session import pinned
 
+REPORT = "net_id string, activity string, in_net boolean, n_events long, n_deviating long, n_cases long"
+
 
 def _token_steps(events: DataFrame, flows: DataFrame, segment_rows: int) -> DataFrame:
     """Every touch of a place by an event, with ``low``, the balance as the event takes its tokens, and the
@@ -48,6 +53,78 @@ def replay_deviations(
     happens. A row with a null ``activity`` stands for the end of the cases: it counts those that leave a place with
     fewer tokens than its final ones. Activities of a net that never happen have a row of zeros.
     """
+    small = small_nets(places, transitions)
+    if small is None:
+        return _deviations_by_place(log, places, transitions, arcs, hot_case_rows, segment_rows)
+    cold, hot_rows, _n_hot, _n_hot_rows = split_hot(log.select("case_id", "activity", "ts", "seq"), hot_case_rows)
+    found = _deviations_in_columns(cold, *small, net_flows(places, transitions, arcs).collect())
+    if hot_rows is not None:
+        found = found.union(_deviations_by_place(hot_rows, places, transitions, arcs, hot_case_rows, segment_rows))
+    # Every figure counts events or cases, and a case is in one of the two parts.
+    return found.groupBy("net_id", "activity", "in_net").agg(*[F.sum(c).alias(c) for c in ("n_events", "n_deviating", "n_cases")])
+
+
+def _deviations_in_columns(log: DataFrame, places: list, labels: list, flows: list) -> DataFrame:
+    """The report for nets with few places, in one ordered pass over the events."""
+    activities = sorted({r["activity"] for r in labels})
+    code = {a: i for i, a in enumerate(activities, 1)}
+    with_places = {r["net_id"] for r in places}
+    nets = sorted(with_places | {r["net_id"] for r in labels})
+    of_place = [[f for f in flows if (f["net_id"], f["place_id"]) == (p["net_id"], p["place_id"])] for p in places]
+    change = [by_activity(rows, code, lambda r: r["n_out"] - r["n_in"]) for rows in of_place]
+    given = [by_activity(rows, code, lambda r: r["n_out"]) for rows in of_place]
+    taken = [by_activity(rows, code, lambda r: r["n_in"]) for rows in of_place]
+
+    # Sorted while the rows are narrow; the windows over them then need no sort of their own.
+    act = activity_code(activities)
+    events = log.select("case_id", act.alias("_act"), F.when(act == 0, F.col("activity")).alias("_other"), "ts", "seq")
+    events = events.repartition("case_id").sortWithinPartitions("case_id", *order_columns(TIME_ORDER))
+    in_case = Window.partitionBy("case_id").orderBy(*order_columns(TIME_ORDER))
+    so_far, before = (in_case.rowsBetween(Window.unboundedPreceding, n) for n in (0, -1))
+    low = [(F.lit(p["initial_tokens"]) + F.sum(c).over(so_far) - g).alias(f"_low{i}") for i, (p, c, g) in enumerate(zip(places, change, given))]
+    steps = events.select("*", F.lead("_act").over(in_case).isNull().alias("_last"), *low)
+    steps = steps.select("*", *[F.min(f"_low{i}").over(before).alias(f"_before{i}") for i in range(len(places))])
+
+    def any_place(net: str, holds) -> Column:
+        found = F.lit(False)
+        for i, p in enumerate(places):
+            if p["net_id"] == net:
+                found = found | F.coalesce(holds(i, p), F.lit(False))
+        return found
+
+    def lacks(i: int, _place) -> Column:
+        return (taken[i] > 0) & (F.col(f"_low{i}") < F.least(F.lit(0), f"_before{i}"))
+
+    def stops_short(i: int, place) -> Column:
+        lowest = F.least(F.lit(0), f"_low{i}", f"_before{i}")
+        return F.col(f"_low{i}") + given[i] - lowest < F.lit(place["final_tokens"])
+
+    late = [F.count_if(any_place(net, lacks)).alias(f"_late{j}") for j, net in enumerate(nets)]
+    short = [F.count_if(F.col("_last") & any_place(net, stops_short)).alias(f"_short{j}") for j, net in enumerate(nets)]
+    per_case = steps.groupBy("case_id", "_act", "_other").agg(F.count("*").alias("_n"), F.count_if("_last").alias("_lasts"), *late, *short)
+    sums = ["_n", "_lasts", *[f"_{name}{j}" for name in ("late", "short") for j in range(len(nets))]]
+    late_cases = [F.count_if(F.col(f"_late{j}") > 0).alias(f"_late_cases{j}") for j in range(len(nets))]
+    totals = per_case.groupBy("_act", "_other").agg(F.count("*").alias("_cases"), *[F.sum(c).alias(c) for c in sums], *late_cases)
+
+    def row(*values) -> Column:
+        return F.struct(*[v.cast(t).alias(n) for v, (n, t) in zip(values, (f.split() for f in REPORT.split(", ")))])
+
+    rows = []
+    activity = F.coalesce("_other", F.try_element_at(F.lit(activities), F.nullif(F.col("_act").cast("int"), F.lit(0))))
+    for j, net in enumerate(nets):
+        known = F.col("_act").isin([code[r["activity"]] for r in labels if r["net_id"] == net])
+        count = lambda deviating, everything: F.when(known, F.col(deviating)).otherwise(F.col(everything))
+        rows.append(row(F.lit(net), activity, known, F.col("_n"), count(f"_late{j}", "_n"), count(f"_late_cases{j}", "_cases")))
+        if net in with_places:
+            rows.append(row(F.lit(net), F.lit(None), F.lit(True), F.col("_lasts"), F.col(f"_short{j}"), F.col(f"_short{j}")))
+    silent = [(r["net_id"], r["activity"], True, 0, 0, 0) for r in labels] + [(net, None, True, 0, 0, 0) for net in sorted(with_places)]
+    return totals.select(F.inline(F.array(*rows))).union(log.sparkSession.createDataFrame(silent, REPORT))
+
+
+def _deviations_by_place(
+    log: DataFrame, places: DataFrame, transitions: DataFrame, arcs: DataFrame, hot_case_rows: int, segment_rows: int
+) -> DataFrame:
+    """The report for nets and cases of any size."""
     flows = net_flows(places, transitions, arcs)
     flows = F.broadcast(flows) if flows.count() <= MAX_BROADCAST_ARCS else flows
     nets = sorted(r.net_id for r in places.select("net_id").union(transitions.select("net_id")).distinct().collect())
