@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tracelake.models import explain as EX
+from tracelake.operators import features as FT
 from tracelake.plans import fines
 from tracelake.plans import stages as ST
 from tracelake.session import output_dir
@@ -76,3 +77,12 @@ def test_stages_share_a_run_and_go_on_in_a_new_session(spark, sf0001):
     assert [r["rank"] for r in summary] == list(range(1, len(summary) + 1))
     assert all(a.mean_abs_shap >= b.mean_abs_shap for a, b in zip(summary, summary[1:]))
     assert _markers(spark, run_dir)["train"] == second["train"]
+
+
+def test_vocabulary_is_built_once(spark, sf0001, capsys):
+    """The sequence rows and the stored vocabulary use the same table, so that neither numbers the activities of the log again."""
+    rows, vocab = FT.lstm_sequences(read_fine_log(spark, sf0001), k=5)
+    for table in (rows, vocab):
+        table.explain()
+        assert "min(struct(case_id" not in capsys.readouterr().out
+    assert [r.act_id for r in vocab.orderBy("act_id").collect()] == list(range(1, vocab.count() + 1))
