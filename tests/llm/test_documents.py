@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontamination, jobs, language_model, near_duplicates, quality, resharding, substrings
+from tracelake.llm import attention, decontamination, jobs, language_model, near_duplicates, quality, resharding, substrings
 from tracelake.llm.common import table
 
 ODD = [(None, "a b c d e f", 1), (1, None, 2), (2, "", 3), (3, "one two", 4), (4, "one two", 5), (4, "one two", 5), (5, "x" * 9000, 6)]
@@ -182,3 +182,32 @@ def test_repeated_rows_are_dealt_evenly_too(spark, data_root):
     counts = [r["count"] for r in rows.groupBy("shard").count().collect()]
     assert len(counts) == jobs.SHARDS and max(counts) - min(counts) <= 1
     assert sum(counts) == spark.read.parquet(f"{data_root}/odd/documents.parquet").count()
+
+
+def test_scores_read_every_subword_of_a_word(spark, texts):
+    vocab = language_model.Subwords(language_model.tokenizer_bytes(None, language_model.MODEL_FILE))
+    words, lengths = language_model.with_ends(texts)
+    common = sorted(set(words))[::2]
+    ids = [vocab.ids(w) for w in common]
+    reader = language_model.Reader(vocab, common, np.array(sum(ids, []), np.int32), np.array([len(i) for i in ids]))
+    symbol, _ = reader.symbols_of(words)
+    whole = [vocab.vocab.encode(" ".join(w.decode() for w in language_model.words_of(t)), add_eos=True) for t in texts[:300]]
+    assert symbol[: sum(map(len, whole))].tolist() == sum(whole, [])
+    assert len(language_model.text_lengths(symbol)) == len(texts)
+
+    # Made-up texts: the second subword of a word depends on the word before it.
+    rows = [(i, "red thouea" if i % 2 else "the thouble") for i in range(2000)] + [(2000, "red thouea"), (2001, "red thouble")]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id int, text string").coalesce(1), F.col("doc_id") < 2000)
+    score = {r.doc_id: r.score for r in scored.where("doc_id >= 2000").collect()}
+    assert score[2000] > score[2001] + 0.5
+
+
+def test_probabilities_of_all_ids_add_up_to_one():
+    rng = np.random.RandomState(1)
+    seen = np.array([2, 5, 6, 9])
+    row, group = attention.ranked(seen, np.array([4, 9, 1, 1]), 12)
+    tree = attention.build_tree(row, group, 12, rng.randint(0, 6, 40), rng.randint(0, 4, 40), np.ones(40))
+    weights = {k: rng.standard_normal(v.shape).astype(np.float32) for k, v in attention.initial_weights(tree).items()}
+    ends = [attention.log_probabilities(weights, tree, np.array([5, 9, i]), np.array([3]))[0] for i in range(12)]
+    first = attention.log_probabilities(weights, tree, np.array([5, 9]), np.array([2]))[0]
+    assert np.isclose(np.exp(ends).sum(), np.exp(first), rtol=1e-4)
