@@ -8,6 +8,7 @@ from tests.oracle import spark_rows
 from tracelake.operators import conformance as CF
 from tracelake.operators import log as L
 from tracelake.operators import markov as MK
+from tracelake.operators import variants as V
 from tracelake.operators.cases import label_cases
 from tracelake.sources.tables import read_fine_log, read_named
 
@@ -94,3 +95,16 @@ def test_equal_sequences_share_a_fingerprint(spark, sf001):
     per_fp = fps.join(lists, "case_id").groupBy("_fp").agg(F.count_distinct("activities").alias("k"))
     assert per_list.where("k != 1").count() == 0
     assert per_fp.where("k != 1").count() == 0
+
+
+def test_long_traces_are_sorted_without_a_comparator(spark):
+    rows = [("a", f"act{i % 7}", None if i % 5 == 0 else 1000 - i // 2, i) for i in range(600)] + [("b", "x", 1, 2), ("b", "y", 1, 1), ("b", "y", 1, 1)]
+    log = spark.createDataFrame(rows, "case_id string, activity string, t int, seq long").select("case_id", "activity", F.timestamp_seconds("t").alias("ts"), "seq")
+    traces = V.case_traces(log.repartition(5))
+    got = {r.case_id: (r.activities_source, r.activities_time) for r in traces.collect()}
+    for case in "ab":
+        own = [r for r in rows if r[0] == case]
+        in_time = sorted(own, key=lambda r: (r[2] is None, r[2] or 0, r[3]))
+        assert got[case] == ([r[1] for r in sorted(own, key=lambda r: r[3])], [r[1] for r in in_time])
+    # A comparator is evaluated step by step for every pair, which takes minutes for a case of millions of events.
+    assert "array_sort" not in traces._jdf.queryExecution().optimizedPlan().toString()
